@@ -1,0 +1,34 @@
+"""Independent SQL statements of what some queries return, for checking them.
+
+Written for DuckDB over the stored tables registered as views under their
+table names; the test suite compares each query's result with its statement.
+"""
+
+# Every summary row of 2024-07-15, repeated rows included.
+DAY_ROWS_SQL = """
+SELECT region, MedianWindSpeed, MedianTemperature, MedianHumidity, AverageFFWI, year, month, day
+FROM weather_summary
+WHERE year = 2024 AND month = 7 AND day = 15
+"""
+
+# One row per distinct combination of all summary columns.
+DISTINCT_SUMMARY_ROWS_SQL = """
+SELECT DISTINCT region, MedianWindSpeed, MedianTemperature, MedianHumidity, AverageFFWI, year, month, day
+FROM weather_summary
+"""
+
+# Rows in each day partition of the summary table.
+ROWS_PER_DAY_PARTITION_SQL = """
+SELECT year, month, day, count(*) AS rows
+FROM weather_summary
+GROUP BY year, month, day
+"""
+
+# Rows, share of all rows and distinct shards per partition key.
+PARTITION_KEY_LOAD_SQL = """
+SELECT partition_key, count(*) AS records,
+       count(*) / (SELECT count(*) FROM sensor_stream)::DOUBLE AS share,
+       count(DISTINCT shard_id) AS shards
+FROM sensor_stream
+GROUP BY partition_key
+"""
