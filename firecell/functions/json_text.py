@@ -9,11 +9,14 @@ single quotes are not accepted, and a repeated key keeps its last value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firecell.operators.columns import evaluate_once
+
 CORRUPT = "_corrupt"
-JSON_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# White space JSON allows around a value: space, tab, carriage return, line feed.
+JSON_SPACE_CHARS = " \t\r\n"
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -34,25 +37,37 @@ def variant_members(text: Column, names) -> Column:
     return F.from_json(text, ddl, PARSE_OPTIONS)
 
 
-def is_object_text(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, white space around it aside.
+def with_members(df: DataFrame, text: Column, names, prefix: str) -> DataFrame:
+    """Parse ``text`` once per row and add each named member as a variant
+    column ``<prefix><name>``, plus ``<prefix>_corrupt`` (see ``variant_members``).
+
+    The members come out of a one-element generator as top-level columns, so
+    the text is parsed once however many expressions use them.
+    """
+    out = [f"{prefix}{n}" for n in names] + [f"{prefix}{CORRUPT}"]
+    return df.select("*", F.inline(F.array(variant_members(text, names))).alias(*out))
+
+
+def is_object_text(text: Column, corrupt: Column) -> Column:
+    """True when ``text`` is exactly one JSON object, white space around it aside,
+    given the corrupt-record column of its parse.
 
     Never null: null, empty or blank text is not an object.
     """
-    bare = F.regexp_replace(text, JSON_SPACE, "")
-    return F.coalesce(
-        parsed.isNotNull() & parsed[CORRUPT].isNull() & bare.startswith("{") & bare.endswith("}"),
-        F.lit(False))
+    bare = F.btrim(text, F.lit(JSON_SPACE_CHARS))
+    return F.coalesce(corrupt.isNull() & bare.startswith("{") & bare.endswith("}"), F.lit(False))
 
 
-def json_kind(member: Column) -> Column:
-    """The JSON type of a parsed member: 'absent', 'null', 'integer', 'number',
-    'string', 'boolean', 'object' or 'array'."""
-    t = F.schema_of_variant(member)
-    return (F.when(member.isNull(), F.lit("absent"))
+def kind_of(type_name: Column) -> Column:
+    """The JSON type of a parsed member from its variant type name
+    (``schema_of_variant``): 'absent', 'null', 'integer', 'number', 'string',
+    'boolean', 'object' or 'array'.  Only cheap string tests, so compute the
+    type name once (see ``with_member_kinds``) and classify it here."""
+    t = type_name
+    return (F.when(t.isNull(), F.lit("absent"))
             .when(t == "VOID", F.lit("null"))
-            .when(t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
-            .when(t.isin(*_FLOAT_TYPES) | t.startswith("DECIMAL"), F.lit("number"))
+            .when(t.isin(*_INTEGER_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)")), F.lit("integer"))
+            .when(t.isin(*_FLOAT_TYPES) | t.startswith("DECIMAL("), F.lit("number"))
             .when(t == "STRING", F.lit("string"))
             .when(t == "BOOLEAN", F.lit("boolean"))
             .when(t.startswith("OBJECT"), F.lit("object"))
@@ -60,15 +75,26 @@ def json_kind(member: Column) -> Column:
             .otherwise(F.lower(t)))
 
 
+def with_member_kinds(df: DataFrame, member_prefix: str, names, prefix: str = "_k_") -> DataFrame:
+    """Add ``<prefix><name>``: the JSON type of each member column
+    ``<member_prefix><name>`` (as added by ``with_members``).
+
+    Each member's variant type is computed once per row, then classified.
+    """
+    typed = evaluate_once(df, {f"__type_{n}": F.schema_of_variant(F.col(f"{member_prefix}{n}")) for n in names})
+    kinds = evaluate_once(typed, {f"{prefix}{n}": kind_of(F.col(f"__type_{n}")) for n in names})
+    return kinds.drop(*[f"__type_{n}" for n in names])
+
+
 def is_number_kind(kind: Column) -> Column:
     return kind.isin("integer", "number")
 
 
-def as_double(member: Column) -> Column:
+def as_double(member: Column, kind: Column) -> Column:
     """A number member as a double (integers widened); null otherwise."""
-    return F.when(is_number_kind(json_kind(member)), F.try_variant_get(member, "$", "double"))
+    return F.when(is_number_kind(kind), F.try_variant_get(member, "$", "double"))
 
 
-def as_string(member: Column) -> Column:
+def as_string(member: Column, kind: Column) -> Column:
     """A string member's unescaped value; null otherwise."""
-    return F.when(json_kind(member) == "string", F.try_variant_get(member, "$", "string"))
+    return F.when(kind == "string", F.try_variant_get(member, "$", "string"))

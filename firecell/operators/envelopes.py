@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firecell.functions.json_text import is_object_text, json_kind, variant_members
+from firecell.functions.json_text import is_object_text, with_member_kinds, with_members
 from firecell.operators.columns import evaluate_once
 from firecell.schemas import READING_FIELDS
 
@@ -23,20 +23,20 @@ def unwrap_envelopes(df: DataFrame, line_col: str = "line") -> DataFrame:
     string's value, else null.  ``partition_key`` is ``PartitionKey`` as text
     when it is a string or an integer, whatever ``envelope_ok`` is.
     """
-    j = evaluate_once(df, {"_e": variant_members(F.col(line_col), ("Data", "PartitionKey"))})
-    j = evaluate_once(j, {"_obj": is_object_text(F.col(line_col), F.col("_e")),
-                          "_kd": json_kind(F.col("_e")["Data"]),
-                          "_kp": json_kind(F.col("_e")["PartitionKey"])})
+    j = with_members(df, F.col(line_col), ("Data", "PartitionKey"), "_e_")
+    j = evaluate_once(j, {"_obj": is_object_text(F.col(line_col), F.col("_e__corrupt"))})
+    j = with_member_kinds(j, "_e_", ("Data", "PartitionKey"))
+    j = j.withColumnRenamed("_k_Data", "_kd").withColumnRenamed("_k_PartitionKey", "_kp")
     ok = F.col("_obj") & (F.col("_kd") == "string")
     key = (F.when(F.col("_obj") & (F.col("_kp") == "string"),
-                  F.try_variant_get(F.col("_e")["PartitionKey"], "$", "string"))
+                  F.try_variant_get(F.col("_e_PartitionKey"), "$", "string"))
            .when(F.col("_obj") & (F.col("_kp") == "integer"),
-                 F.try_variant_get(F.col("_e")["PartitionKey"], "$", "decimal(38,0)").cast("string")))
-    data = F.when(ok, F.try_variant_get(F.col("_e")["Data"], "$", "string"))
+                 F.try_variant_get(F.col("_e_PartitionKey"), "$", "decimal(38,0)").cast("string")))
+    data = F.when(ok, F.try_variant_get(F.col("_e_Data"), "$", "string"))
     keep = [c for c in df.columns if c not in ("envelope_ok", "partition_key", "data")]
-    out = evaluate_once(j.select(*keep, "_e", "_obj", "_kd", "_kp"),
-                        {"envelope_ok": ok, "partition_key": key, "data": data})
-    return out.drop("_e", "_obj", "_kd", "_kp")
+    internal = ["_e_Data", "_e_PartitionKey", "_obj", "_kd", "_kp"]
+    out = evaluate_once(j.select(*keep, *internal), {"envelope_ok": ok, "partition_key": key, "data": data})
+    return out.drop(*internal)
 
 
 def envelope_key(data_col, n_keys: int = 100):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firecell.functions.ffwi import ffwi
-from firecell.functions.json_text import is_number_kind, is_object_text, json_kind, variant_members
+from firecell.functions.json_text import is_number_kind, is_object_text, kind_of, with_members
 from firecell.operators.columns import evaluate_once
 from firecell.functions.region import region_key
 from firecell.functions.timestamps import date_part_columns, reading_instant
@@ -29,25 +29,27 @@ def parse_readings(df: DataFrame, text_col: str = "data", keep_text: bool = True
     numbers; integers read as doubles).  Absent or null members give nulls,
     unknown members are ignored.
     """
-    parsed = evaluate_once(df, {"_j": variant_members(F.col(text_col), READING_FIELDS)})
-    kinds = {f"_k_{f}": json_kind(F.col("_j")[f]) for f in READING_FIELDS}
-    parsed = evaluate_once(parsed, {"_obj": is_object_text(F.col(text_col), F.col("_j")), **kinds})
-    ok_types = [F.col("_k_timestamp").isin("absent", "null", "string")]
-    ok_types += [F.col(f"_k_{f}").isin("absent", "null") | is_number_kind(F.col(f"_k_{f}"))
-                 for f in _NUMERIC_FIELDS]
-    well_formed = F.col("_obj")
-    for cond in ok_types:
-        well_formed = well_formed & cond
-    malformed = ~well_formed
-    fields = {"timestamp": F.when(~malformed & (F.col("_k_timestamp") == "string"),
-                                  F.try_variant_get(F.col("_j")["timestamp"], "$", "string"))}
+    parsed = with_members(df, F.col(text_col), READING_FIELDS, "_m_")
+    parsed = evaluate_once(parsed, {
+        "_obj": is_object_text(F.col(text_col), F.col("_m__corrupt")),
+        **{f"_t_{f}": F.schema_of_variant(F.col(f"_m_{f}")) for f in READING_FIELDS}})
+    kind = {f: kind_of(F.col(f"_t_{f}")) for f in READING_FIELDS}
+    well_formed = F.col("_obj") & kind["timestamp"].isin("absent", "null", "string")
     for f in _NUMERIC_FIELDS:
-        fields[f] = F.when(~malformed & is_number_kind(F.col(f"_k_{f}")),
-                           F.try_variant_get(F.col("_j")[f], "$", "double"))
-    fields["malformed"] = malformed
+        well_formed = well_formed & (kind[f].isin("absent", "null") | is_number_kind(kind[f]))
+    parsed = evaluate_once(parsed, {"_well_formed": well_formed})
+    ok = F.col("_well_formed")
+    fields = {"timestamp": F.when(ok & (F.col("_t_timestamp") == "STRING"),
+                                  F.try_variant_get(F.col("_m_timestamp"), "$", "string"))}
+    for f in _NUMERIC_FIELDS:
+        fields[f] = F.when(ok, F.try_variant_get(F.col(f"_m_{f}"), "$", "double"))
+    fields["malformed"] = ~ok
     base = [c for c in df.columns if c not in READING_FIELDS and c != "malformed"
             and (keep_text or c != text_col)]
-    return evaluate_once(parsed.select(*base, "_j", "_obj", *kinds), fields).drop("_j", "_obj", *kinds)
+    internal = (["_obj", "_well_formed"] + [f"_m_{f}" for f in READING_FIELDS]
+                + [f"_t_{f}" for f in READING_FIELDS])
+    out = evaluate_once(parsed.select(*base, *internal), fields)
+    return out.drop(*internal)
 
 
 def out_of_range(bounds: dict | None = None) -> Column:
@@ -61,26 +63,28 @@ def out_of_range(bounds: dict | None = None) -> Column:
     return cond
 
 
-def reject_reason(bounds: dict | None = None) -> Column:
+def reject_reason(bounds: dict | None = None, instant: Column | None = None) -> Column:
     """The first reason a parsed reading fails, or null when it is accepted.
 
     'malformed', then 'missing_measurement', then 'out_of_range' (plausibility
     bounds, NaN, infinity), then 'bad_timestamp'.  Coordinates are not checked.
+    ``instant`` is the reading instant if already computed.
     """
+    instant = reading_instant(F.col("timestamp")) if instant is None else instant
     missing = F.col("temperature").isNull() | F.col("humidity").isNull() | F.col("windSpeed").isNull()
     return (F.when(F.col("malformed"), F.lit("malformed"))
             .when(missing, F.lit("missing_measurement"))
             .when(out_of_range(bounds), F.lit("out_of_range"))
-            .when(reading_instant(F.col("timestamp")).isNull(), F.lit("bad_timestamp")))
+            .when(instant.isNull(), F.lit("bad_timestamp")))
 
 
 def judge_readings(df: DataFrame, text_col: str = "data", bounds: dict | None = None,
                    keep_text: bool = True) -> DataFrame:
     """Parse ``text_col`` and add ``reason`` and the reading instant ``ts``."""
-    parsed = parse_readings(df, text_col, keep_text=keep_text)
-    return (parsed
-            .withColumn("reason", reject_reason(bounds))
-            .withColumn("ts", F.when(F.col("reason").isNull(), reading_instant(F.col("timestamp")))))
+    parsed = evaluate_once(parse_readings(df, text_col, keep_text=keep_text),
+                           {"_instant": reading_instant(F.col("timestamp"))})
+    judged = evaluate_once(parsed, {"reason": reject_reason(bounds, F.col("_instant"))})
+    return judged.withColumn("ts", F.when(F.col("reason").isNull(), F.col("_instant"))).drop("_instant")
 
 
 def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,7 @@ from firecell.functions.codecs import base64_clean, base64_to_text, is_padded_ba
 from firecell.functions.ffwi import ffwi
 from firecell.operators.columns import evaluate_once
 from firecell.functions.json_text import (PARSE_OPTIONS, as_double, as_string, is_number_kind,
-                                          is_object_text, json_kind, variant_members)
+                                          is_object_text, with_member_kinds, with_members)
 from firecell.schemas import DEFAULT_BOUNDS, MEASUREMENTS, READING_FIELDS
 
 OK, FAILED, DROPPED = "Ok", "ProcessingFailed", "Dropped"
@@ -44,18 +44,21 @@ def decode_records(records: DataFrame, data_col: str = "data") -> DataFrame:
     df = evaluate_once(df, {"_text": F.when(F.col("_b64ok"), base64_to_text(F.col("_clean")))})
     df = evaluate_once(df, {"_utf8ok": F.coalesce(F.is_valid_utf8(F.col("_text")), F.lit(False))})
     names = READING_FIELDS + ("ffwi",)
-    df = evaluate_once(df, {"_p": F.when(F.col("_utf8ok"), variant_members(F.col("_text"), names))})
+    df = with_members(df, F.when(F.col("_utf8ok"), F.col("_text")), names, "_p_")
     status = (F.when(~F.col("_b64ok"), F.lit("bad_base64"))
               .when(~F.col("_utf8ok"), F.lit("bad_utf8"))
-              .when(~is_object_text(F.col("_text"), F.col("_p")), F.lit("bad_json"))
+              .when(~is_object_text(F.col("_text"), F.col("_p__corrupt")), F.lit("bad_json"))
               .otherwise(F.lit("ok")))
     df = evaluate_once(df, {"status": status})
+    df = with_member_kinds(df, "_p_", names)
     ok = F.col("status") == "ok"
-    fields = {"timestamp": F.when(ok, as_string(F.col("_p")["timestamp"]))}
-    fields.update({f: F.when(ok, as_double(F.col("_p")[f])) for f in READING_FIELDS[1:]})
-    fields["has_ffwi"] = F.when(ok, F.col("_p")["ffwi"].isNotNull())
-    df = evaluate_once(df.select(*records.columns, "status", "_p", "_text"), fields)
-    return df.select(*records.columns, "status", *fields.keys(), "_p", "_text")
+    fields = {"timestamp": F.when(ok, as_string(F.col("_p_timestamp"), F.col("_k_timestamp")))}
+    fields.update({f: F.when(ok, as_double(F.col(f"_p_{f}"), F.col(f"_k_{f}"))) for f in READING_FIELDS[1:]})
+    fields["has_ffwi"] = F.when(ok, F.col("_p_ffwi").isNotNull())
+    kinds = [f"_k_{n}" for n in names]
+    members = [f"_p_{n}" for n in names]
+    df = evaluate_once(df.select(*records.columns, "status", "_text", *members, *kinds), fields)
+    return df.select(*records.columns, "status", *fields.keys(), "_text", *kinds)
 
 
 def transform_records(decoded: DataFrame, validate: bool = False, bounds: dict | None = None) -> DataFrame:
@@ -67,7 +70,7 @@ def transform_records(decoded: DataFrame, validate: bool = False, bounds: dict |
     fails the record.  Failed and dropped records keep their input data.
     """
     bounds = bounds or DEFAULT_BOUNDS
-    kinds = {m: json_kind(F.col("_p")[m]) for m in MEASUREMENTS}
+    kinds = {m: F.col(f"_k_{m}") for m in MEASUREMENTS}
     wrong_type = F.lit(False)
     for m in MEASUREMENTS:
         wrong_type = wrong_type | ~(kinds[m].isin("absent", "null") | is_number_kind(kinds[m]))
@@ -103,12 +106,14 @@ def enrich_payload(df: DataFrame, text_col: str = "data") -> DataFrame:
     JSON null.  Records whose text is not one JSON object get a null payload.
     """
     names = ("temperature", "humidity", "windSpeed")
-    p = evaluate_once(df, {"_p": variant_members(F.col(text_col), names)})
-    p = evaluate_once(p, {"_obj": is_object_text(F.col(text_col), F.col("_p"))})
-    score = ffwi(*[as_double(F.col("_p")[n]) for n in names])
+    p = with_members(df, F.col(text_col), names, "_p_")
+    p = evaluate_once(p, {"_obj": is_object_text(F.col(text_col), F.col("_p__corrupt"))})
+    p = with_member_kinds(p, "_p_", names)
+    score = ffwi(*[as_double(F.col(f"_p_{n}"), F.col(f"_k_{n}")) for n in names])
     members = F.from_json(F.col(text_col), "map<string,variant>", PARSE_OPTIONS)
     enriched = F.map_concat(F.map_filter(members, lambda k, v: k != F.lit("ffwi")),
                             F.create_map(F.lit("ffwi"), F.coalesce(score.cast("variant"),
                                                                    F.parse_json(F.lit("null")))))
     payload = F.when(F.col("_obj"), F.to_json(enriched))
-    return p.withColumn("payload", payload).drop("_p", "_obj")
+    internal = ["_obj", "_p__corrupt"] + [f"_p_{n}" for n in names] + [f"_k_{n}" for n in names]
+    return p.withColumn("payload", payload).drop(*internal)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firecell.functions.json_text import as_string, is_object_text, variant_members
+from firecell.functions.json_text import as_string, is_object_text, with_member_kinds, with_members
 from firecell.functions.timestamps import date_part_columns, reading_instant
 from firecell.operators.columns import evaluate_once
 from firecell.session import configure
@@ -24,8 +24,10 @@ ARCHIVE_COLUMNS = ("shard_id", "sequence_number", "partition_key", "arrival_ts",
 
 def archive_rows(records: DataFrame) -> DataFrame:
     """Archive layout of records: the raw text as delivered plus its reading day."""
-    parsed = evaluate_once(records, {"_t": variant_members(F.col("data"), ("timestamp",))})
-    ts = F.when(is_object_text(F.col("data"), F.col("_t")), reading_instant(as_string(F.col("_t")["timestamp"])))
+    parsed = with_members(records, F.col("data"), ("timestamp",), "_a_")
+    parsed = with_member_kinds(parsed, "_a_", ("timestamp",))
+    text = as_string(F.col("_a_timestamp"), F.col("_k_timestamp"))
+    ts = F.when(is_object_text(F.col("data"), F.col("_a__corrupt")), reading_instant(text))
     return parsed.select("shard_id", "sequence_number", "partition_key", "arrival_ts",
                          F.col("data").alias("raw"), *date_part_columns(ts))
 
