@@ -47,13 +47,14 @@ def redelivered(records: DataFrame) -> DataFrame:
 def resent(records: DataFrame) -> DataFrame:
     """Texts held by two or more distinct records, named by the earliest holder.
 
-    Candidates are found by a 64-bit hash of the text, so the wide text only
-    moves through the exact grouping for the few rows that share a hash.
+    Candidates are found by a 64-bit hash of the text: only the hash and the
+    record key are shuffled to count distinct holders per hash, and the wide
+    text moves through the exact grouping only for rows whose hash is shared.
     """
-    distinct = distinct_records(records.select(*RECORD_KEY, "arrival_ts", "data"))
-    hashed = distinct.withColumn("_h", F.xxhash64("data"))
-    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    candidates = hashed.join(shared.select("_h"), "_h", "left_semi")
+    hashed = records.select(*RECORD_KEY, "arrival_ts", "data").withColumn("_h", F.xxhash64("data"))
+    holders = hashed.select("_h", *RECORD_KEY).distinct()
+    shared = holders.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    candidates = distinct_records(hashed.join(shared.select("_h"), "_h", "left_semi"))
     first = F.min(F.struct("arrival_ts", "shard_id", "sequence_number"))
     grouped = candidates.groupBy("data").agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
     return (grouped.filter(F.col("copies") >= 2)

@@ -108,10 +108,19 @@ def with_date_parts(df: DataFrame, ts_col: str = "ts") -> DataFrame:
 
 
 def distinct_records(df: DataFrame, key=RECORD_KEY) -> DataFrame:
-    """One row per record key.  Redelivered copies are whole-row equal, so which
-    copy survives does not matter.  Project narrow columns before calling this:
-    the shuffle then moves parsed fields, not raw text."""
-    return df.dropDuplicates(list(key))
+    """One row per record key.
+
+    Redelivered copies of a record are whole-row equal, and every column here
+    is computed from the record alone, so removing equal rows keeps exactly
+    one row per key.  That runs as a hash aggregation that already drops
+    copies map-side, where keeping one row per key would need a sort.
+    Project narrow columns before calling this: the shuffle then moves parsed
+    fields, not raw text.
+    """
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return df.distinct()
 
 
 def accepted_readings(records: DataFrame, bounds: dict | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from firecell.operators.intake import judge_agent_lines, judge_stream_records
 from firecell.schemas import RECORD_KEY
 from firecell.session import configure, scratch_path
 from firecell.sources.stream import table_stream
-from firecell.sources.tables import read_table
+from firecell.sources.tables import read_table, spread
 from firecell.streaming.archive_job import ARCHIVE_COLUMNS, run_raw_archive
 from firecell.streaming.day_state import current_day_summary, run_day_summary_stream
 from firecell.streaming.profile_job import run_batch_profile_stream
@@ -107,10 +107,10 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record of the stream (distinct) and the collector log, with its reason."""
     configure(spark)
-    records = read_table(spark, data_dir, "sensor_stream").select(*RECORD_KEY, "arrival_ts", "data")
+    records = spread(read_table(spark, data_dir, "sensor_stream").select(*RECORD_KEY, "arrival_ts", "data"))
     # Judge before removing copies: only the few rejected rows, raw text
     # included, then move through the de-duplication shuffle.
     stream = judge_stream_records(records).filter(F.col("reason").isNotNull()).dropDuplicates(["record_ref"])
-    lines = read_table(spark, data_dir, "agent_log_lines")
+    lines = spread(read_table(spark, data_dir, "agent_log_lines").select("file_name", "line_no", "line"))
     agent = judge_agent_lines(lines).filter(F.col("reason").isNotNull())
     return stream.unionByName(agent).select("source", "record_ref", "raw", "reason", "arrival_ts")

@@ -12,17 +12,21 @@ from firecell.operators.readings import (distinct_records, judge_readings, parse
 from firecell.operators.transform import enrich_payload
 from firecell.schemas import RECORD_KEY
 from firecell.session import configure
-from firecell.sources.tables import read_table
+from firecell.sources.tables import read_table, spread
 
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(configure(spark), data_dir, "sensor_stream")
 
 
+def records_to_parse(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Record key, text and ``extra`` columns, spread over every core for parsing."""
+    return spread(stream_records(spark, data_dir).select(*RECORD_KEY, *extra, "data"))
+
+
 def judged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stream records, parsed and judged (text dropped before the shuffle)."""
-    records = stream_records(spark, data_dir).select(*RECORD_KEY, "arrival_ts", "data")
-    return distinct_records(judge_readings(records, keep_text=False))
+    return distinct_records(judge_readings(records_to_parse(spark, data_dir, "arrival_ts"), keep_text=False))
 
 
 def valid_reading_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +36,7 @@ def valid_reading_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record's JSON text parsed into typed reading fields, with ``malformed``."""
-    records = stream_records(spark, data_dir).select(*RECORD_KEY, "data")
-    parsed = parse_readings(records, keep_text=False)
+    parsed = parse_readings(records_to_parse(spark, data_dir), keep_text=False)
     return distinct_records(parsed).select(*RECORD_KEY, "timestamp", "latitude", "longitude",
                                            "temperature", "humidity", "windSpeed", "malformed")
 
@@ -58,8 +61,8 @@ def ffwi_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score through the registered SQL function, on every well-formed record
     with no range filter (null, NaN and out-of-range inputs included)."""
     register_ffwi(configure(spark))
-    records = stream_records(spark, data_dir).select(*RECORD_KEY, "data")
-    parsed = distinct_records(parse_readings(records, keep_text=False)).filter(~F.col("malformed"))
+    parsed = distinct_records(parse_readings(records_to_parse(spark, data_dir), keep_text=False))
+    parsed = parsed.filter(~F.col("malformed"))
     return parsed.select(*RECORD_KEY, F.expr("ffwi(temperature, humidity, windSpeed)").alias("ffwi"))
 
 
@@ -76,8 +79,8 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct JSON-object record's own members plus its score, filtering nothing."""
-    records = distinct_records(stream_records(spark, data_dir).select(*RECORD_KEY, "data"))
-    return enrich_payload(records).filter(F.col("payload").isNotNull()).select(*RECORD_KEY, "payload")
+    enriched = enrich_payload(records_to_parse(spark, data_dir)).select(*RECORD_KEY, "payload")
+    return distinct_records(enriched.filter(F.col("payload").isNotNull()))
 
 
 def publish_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,6 @@ def publish_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_agent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collector log lines turned into reading texts with their partition keys."""
-    lines = read_table(configure(spark), data_dir, "agent_log_lines")
-    return unwrap_envelopes(lines.select("file_name", "line_no", "line")).select(
+    lines = spread(read_table(configure(spark), data_dir, "agent_log_lines").select("file_name", "line_no", "line"))
+    return unwrap_envelopes(lines).select(
         "file_name", "line_no", "envelope_ok", "partition_key", "data")

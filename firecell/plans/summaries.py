@@ -12,7 +12,7 @@ from firecell.operators.summary import exact_lower_medians, summarize
 from firecell.plans.readings import valid_reading_rows
 from firecell.schemas import DATE_PARTS, READING_FIELDS, SUMMARY_COLUMNS
 from firecell.session import configure, shared_dir
-from firecell.sources.tables import read_table
+from firecell.sources.tables import read_table, spread
 
 
 def scored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def exact_region_day_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted readings of the stream (distinct records) and of every collector line."""
     stream = valid_reading_rows(spark, data_dir).select(*READING_FIELDS, "ts")
-    lines = read_table(configure(spark), data_dir, "agent_log_lines")
+    lines = spread(read_table(configure(spark), data_dir, "agent_log_lines").select("file_name", "line_no", "line"))
     agent = judge_agent_lines(lines).filter(F.col("reason").isNull()).select(*READING_FIELDS, "ts")
     return stream.unionByName(agent)
 

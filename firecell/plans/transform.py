@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firecell.operators.transform import decode_records, flatten_records, transform_records
 from firecell.session import configure
-from firecell.sources.tables import read_table
+from firecell.sources.tables import read_table, spread
 
 DECODED_COLUMNS = ("invocation_id", "position", "recordId", "status", "timestamp", "latitude", "longitude",
                    "temperature", "humidity", "windSpeed", "has_ffwi")
@@ -14,7 +14,7 @@ DECODED_COLUMNS = ("invocation_id", "position", "recordId", "status", "timestamp
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = read_table(configure(spark), data_dir, "transform_batches")
-    return decode_records(flatten_records(batches))
+    return decode_records(spread(flatten_records(batches)))
 
 
 def decode_transform_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,11 +60,12 @@ def write_quarantine(df: DataFrame, path: str, batch_id: int | None = None) -> N
 def export_result(df: DataFrame, folder: str, label: str) -> str:
     """Write ``df`` as CSV files with a header under ``<folder>/query-results/<label>``.
 
+    Each task writes its own file, every file starting with the header line.
     Nulls are empty fields and doubles are written in full, so reading the
     files back gives the same values.  Returns the export path.
     """
     path = os.path.join(folder, "query-results", label)
-    (df.coalesce(1).write.mode("overwrite").option("header", "true")
+    (df.write.mode("overwrite").option("header", "true")
        .option("nullValue", "").option("emptyValue", '""').csv(path))
     return path
 

@@ -17,3 +17,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Column pruning and filters later in the plan reach the Parquet scan.
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when the input has fewer splits than that.
+
+    A table written as a few large row groups scans in a few tasks; the JSON
+    parse that follows is CPU-bound, so spreading the rows first lets every
+    core parse.  Inputs that already have enough splits are left alone, so a
+    large table pays no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
