@@ -12,6 +12,37 @@ from firecell.plans.transform import transform_enrichment_job
 from firecell.session import configure
 from firecell.sources.tables import read_table
 
+# SQL statements of what some queries here return, written for DuckDB over the
+# stored tables registered as views under their table names.  The test suite
+# runs each one and compares it with the query.
+
+# Rows, share of all rows and distinct shards per partition key.
+PARTITION_KEY_LOAD_SQL = """
+SELECT partition_key, count(*) AS records,
+       count(*) / (SELECT count(*) FROM sensor_stream)::DOUBLE AS share,
+       count(DISTINCT shard_id) AS shards
+FROM sensor_stream
+GROUP BY partition_key
+"""
+
+
+# Keys delivered more than once, and texts held by two or more distinct records
+# named by their earliest holder (arrival time, then shard, then sequence number).
+DUPLICATE_DELIVERIES_SQL = """
+SELECT 'redelivered' AS kind, shard_id, sequence_number, count(*) AS copies
+FROM sensor_stream
+GROUP BY shard_id, sequence_number
+HAVING count(*) > 1
+UNION ALL
+SELECT 'resent' AS kind,
+       arg_min(shard_id, (arrival_ts, shard_id, sequence_number)) AS shard_id,
+       arg_min(sequence_number, (arrival_ts, shard_id, sequence_number)) AS sequence_number,
+       count(*) AS copies
+FROM (SELECT DISTINCT shard_id, sequence_number, arrival_ts, data FROM sensor_stream)
+GROUP BY data
+HAVING count(*) >= 2
+"""
+
 
 def records_per_partition_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, share and distinct shards per partition key, copies included."""

@@ -19,6 +19,30 @@ from firecell.streaming.arrival_job import refresh_on_arrival
 # The day a dashboard asks for in the day queries below.
 DAY = (2024, 7, 15)
 
+# SQL statements of what some queries here return, written for DuckDB over the
+# stored tables registered as views under their table names.  The test suite
+# runs each one and compares it with the query.
+
+# Every summary row of 2024-07-15, repeated rows included.
+DAY_ROWS_SQL = """
+SELECT region, MedianWindSpeed, MedianTemperature, MedianHumidity, AverageFFWI, year, month, day
+FROM weather_summary
+WHERE year = 2024 AND month = 7 AND day = 15
+"""
+
+# One row per distinct combination of all summary columns.
+DISTINCT_SUMMARY_ROWS_SQL = """
+SELECT DISTINCT region, MedianWindSpeed, MedianTemperature, MedianHumidity, AverageFFWI, year, month, day
+FROM weather_summary
+"""
+
+# Rows in each day partition of the summary table.
+ROWS_PER_DAY_PARTITION_SQL = """
+SELECT year, month, day, count(*) AS rows
+FROM weather_summary
+GROUP BY year, month, day
+"""
+
 
 def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(configure(spark), data_dir, "weather_summary").select(*SUMMARY_COLUMNS)

@@ -62,6 +62,14 @@ def read_stream(spark: SparkSession, fmt: str, options: dict | None = None,
     return normalise_records(df)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a stored table ``<data_dir>/<name>.parquet`` with the file source.
@@ -72,7 +80,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     """
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    if os.path.isdir(path):
+    if _is_directory(spark, path):
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from firecell.plans import oracles, reports, tables
+from firecell.plans import reports, tables
 from firecell.sinks.catalog import define_summary_table, query_day, recover_partitions
 from firecell.sinks.parquet import replace_days
 from firecell.streaming.arrival_job import refresh_on_arrival
@@ -26,20 +26,27 @@ def _bag(rows):
 
 
 @pytest.mark.parametrize("name,fn,sql", [
-    ("day_query", tables.day_query, oracles.DAY_ROWS_SQL),
-    ("summary_distinct_rows", tables.summary_distinct_rows, oracles.DISTINCT_SUMMARY_ROWS_SQL),
-    ("recover_partitions", tables.recover_partitions, oracles.ROWS_PER_DAY_PARTITION_SQL),
+    ("day_query", tables.day_query, tables.DAY_ROWS_SQL),
+    ("summary_distinct_rows", tables.summary_distinct_rows, tables.DISTINCT_SUMMARY_ROWS_SQL),
+    ("recover_partitions", tables.recover_partitions, tables.ROWS_PER_DAY_PARTITION_SQL),
 ])
 def test_summary_queries_match_sql(spark, data_root, name, fn, sql):
     data_dir = os.path.join(data_root, "sf0.01")
     assert _bag(fn(spark, data_dir).collect()) == _bag(_duck(data_dir, sql))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_duplicate_deliveries_match_sql(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    got = _bag(reports.duplicate_deliveries(spark, data_dir).collect())
+    assert got == _bag(_duck(data_dir, reports.DUPLICATE_DELIVERIES_SQL))
+
+
 def test_partition_key_load_matches_sql(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     got = {r.partition_key: (r.records, round(r.share, 12), r.shards)
            for r in reports.records_per_partition_key(spark, data_dir).collect()}
-    want = {r[0]: (r[1], round(r[2], 12), r[3]) for r in _duck(data_dir, oracles.PARTITION_KEY_LOAD_SQL)}
+    want = {r[0]: (r[1], round(r[2], 12), r[3]) for r in _duck(data_dir, reports.PARTITION_KEY_LOAD_SQL)}
     assert got == want
 
 
