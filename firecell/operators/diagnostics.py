@@ -6,7 +6,7 @@ or a flooding sensor is pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firecell.functions.region import region_key
@@ -108,6 +108,25 @@ def latest_records(records: DataFrame, n: int = 20) -> DataFrame:
     return parsed.orderBy(*order)
 
 
+def with_counts(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Count the rows of ``df`` while a later action runs, with no extra pass.
+
+    Returns the observed frame and an ``Observation`` whose ``get`` holds
+    ``{"rows": n}`` once an action on the observed frame has finished.
+    """
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given (a distributed
+    top-n: each task keeps its own ``n`` best rows).  Print with ``show``."""
+    if order_by is None:
+        return df.limit(n)
+    cols = order_by if isinstance(order_by, (list, tuple)) else [order_by]
+    return df.orderBy(*cols).limit(n)
+
+
 def batch_profile(batch: DataFrame) -> DataFrame:
     """Non-empty partitions, record count and first record of one micro-batch."""
     tagged = batch.select(F.spark_partition_id().alias("_part"),

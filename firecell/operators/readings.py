@@ -63,6 +63,14 @@ def out_of_range(bounds: dict | None = None) -> Column:
     return cond
 
 
+def filter_valid(parsed: DataFrame, bounds: dict | None = None) -> DataFrame:
+    """Keep parsed readings whose three measurements are present and within
+    their inclusive ranges (NaN and infinity fail).  The timestamp is not
+    checked here; ``judge_readings`` applies every rule."""
+    present = F.col("temperature").isNotNull() & F.col("humidity").isNotNull() & F.col("windSpeed").isNotNull()
+    return parsed.filter(present & ~out_of_range(bounds))
+
+
 def reject_reason(bounds: dict | None = None, instant: Column | None = None) -> Column:
     """The first reason a parsed reading fails, or null when it is accepted.
 

@@ -97,6 +97,20 @@ def transform_records(decoded: DataFrame, validate: bool = False, bounds: dict |
     return decoded.withColumn("data", out_data)
 
 
+def encode_records(results: DataFrame) -> DataFrame:
+    """Output records of one invocation: ``array<struct<recordId, result, data>>``
+    per ``invocation_id``, in input order (``position``).
+
+    Every input record gives exactly one output record, matched by recordId.
+    Grouping is by invocation, and an invocation holds at most the records of
+    one delivery request.
+    """
+    rec = F.struct("position", "recordId", "result", "data")
+    grouped = results.groupBy("invocation_id").agg(F.array_sort(F.collect_list(rec)).alias("_r"))
+    return grouped.select("invocation_id", F.transform("_r", lambda r: F.struct(
+        r["recordId"].alias("recordId"), r["result"].alias("result"), r["data"].alias("data"))).alias("records"))
+
+
 def enrich_payload(df: DataFrame, text_col: str = "data") -> DataFrame:
     """Add ``payload``: the record's own JSON object with ``ffwi`` set, filtering nothing.
 

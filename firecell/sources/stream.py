@@ -87,3 +87,35 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
         return reader.parquet(path)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path))
     return reader.parquet(os.path.dirname(path) or ".")
+
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    lines = F.split(F.col("value"), "\n")
+    # A final line break ends the last line rather than starting an empty one.
+    lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    exploded = files.select(F.col("_file").alias("file_name"), F.posexplode(lines).alias("_i", "line"))
+    return exploded.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_agent_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Collector log files as ``(file_name, line_no, line)``, one row per line.
+
+    Each file is read whole (files are per gateway and day) so lines keep
+    their 1-based numbers; a carriage return before a line break stays in
+    the line, as the envelope parser ignores white space around it.
+    """
+    files = spark.read.text(folder, wholetext=True).select(
+        F.input_file_name().alias("_file"), "value")
+    return _numbered_lines(files)
+
+
+def stream_agent_log_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream collector log files as they are written, one row per line.
+
+    The file source reads each new file once, across restarts.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.text(folder, wholetext=True).select(F.input_file_name().alias("_file"), "value")
+    return _numbered_lines(files)
