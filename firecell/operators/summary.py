@@ -59,30 +59,39 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     return out
 
 
-def exact_lower_medians(spark: SparkSession, df: DataFrame, keys, value_cols,
-                        slices: int | None = None) -> DataFrame:
-    """Exact ceil(n/2)-th smallest of each value column per group of ``keys``.
+def value_counts(df: DataFrame, keys, value_cols) -> DataFrame:
+    """Rows per (group, measure, value) for each of ``value_cols``; nulls skipped.
 
-    Returns one row per group with ``n`` (rows in the group) and one column per
-    value column holding its lower median.  Null keys form their own groups.
-
-    Steps: count rows per (group, measure, value) with a map-side combine;
-    range-partition those counts by (group, measure, value) so a large group
-    spans many tasks; checkpoint, which pins each count to its slice; total
-    the counts per slice (at most groups + slices rows) to find the one slice
-    of each group holding the target rank; sort only that slice's values.
+    The counting aggregates map-side, so repeated values of a hot group
+    collapse in every task before the shuffle.
     """
     keys = list(keys)
-    value_cols = list(value_cols)
+    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                      for c in value_cols])
+    long = (df.select(*keys, F.explode(pairs).alias("_m"))
+              .select(*keys, "_m.measure", "_m.value").filter(F.col("value").isNotNull()))
+    return long.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("c"))
+
+
+def ranged_counts(spark: SparkSession, counts: DataFrame, keys, slices: int | None = None) -> DataFrame:
+    """Value counts range-partitioned by (group, measure, value) into ``slices``
+    slices and checkpointed, which pins each count to its slice number."""
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    long = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in value_cols
-    ])).alias("_m")).select(*keys, "_m.measure", "_m.value").filter(F.col("value").isNotNull())
+    return (counts.repartitionByRange(slices, *keys, "measure", "value")
+            .withColumn("slice", F.spark_partition_id())
+            .checkpoint())
+
+
+def lower_medians_from_counts(ranged: DataFrame, keys, measures) -> DataFrame:
+    """Exact ceil(n/2)-th smallest value per (group, measure) from ranged counts.
+
+    Totals per slice (at most groups + slices rows) locate the one slice of
+    each group that holds the target rank; only that slice's values are
+    ordered.  Returns (keys..., measure, value, n).
+    """
+    keys = list(keys)
     gk = keys + ["measure"]
-    counts = long.groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("c"))
-    ranged = (counts.repartitionByRange(slices, *gk, "value")
-              .withColumn("slice", F.spark_partition_id())
-              .checkpoint())
+    ranged = ranged.filter(F.col("measure").isin(*measures))
     per_slice = ranged.groupBy(*gk, "slice").agg(F.sum("c").alias("slice_n"))
     by_slice = Window.partitionBy(*gk).orderBy("slice")
     whole = Window.partitionBy(*gk)
@@ -93,10 +102,25 @@ def exact_lower_medians(spark: SparkSession, df: DataFrame, keys, value_cols,
                  .filter((F.col("before") < F.col("k")) & (F.col("before") + F.col("slice_n") >= F.col("k"))))
     target = _null_safe_join(ranged, per_slice.select(*gk, "slice", "before", "n", "k"), gk + ["slice"])
     running = Window.partitionBy(*gk).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = (target
-              .withColumn("rank_to", F.col("before") + F.sum("c").over(running))
-              .filter((F.col("rank_to") >= F.col("k")) & (F.col("rank_to") - F.col("c") < F.col("k")))
-              .select(*keys, "measure", "value", "n"))
+    return (target
+            .withColumn("rank_to", F.col("before") + F.sum("c").over(running))
+            .filter((F.col("rank_to") >= F.col("k")) & (F.col("rank_to") - F.col("c") < F.col("k")))
+            .select(*keys, "measure", "value", "n"))
+
+
+def exact_lower_medians(spark: SparkSession, df: DataFrame, keys, value_cols,
+                        slices: int | None = None) -> DataFrame:
+    """Exact ceil(n/2)-th smallest of each value column per group of ``keys``.
+
+    Returns one row per group with ``n`` (rows in the group with a value in
+    the first column) and one column per value column holding its lower
+    median.  Null keys form their own groups.  No task holds a whole group:
+    see ``value_counts``, ``ranged_counts`` and ``lower_medians_from_counts``.
+    """
+    keys, value_cols = list(keys), list(value_cols)
+    ranged = ranged_counts(spark, value_counts(df, keys, value_cols), keys, slices)
+    picked = lower_medians_from_counts(ranged, keys, value_cols)
     wide = picked.groupBy(*keys).pivot("measure", value_cols).agg(F.first("value"))
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    sizes = (ranged.filter(F.col("measure") == value_cols[0])
+             .groupBy(*keys).agg(F.sum("c").alias("n")))
     return _null_safe_join(sizes, wide, keys)

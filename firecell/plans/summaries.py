@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firecell.operators.diagnostics import late_arrival_partitions as late_days_of
 from firecell.operators.intake import judge_agent_lines
 from firecell.operators.readings import distinct_records, with_date_parts, with_ffwi, with_region
-from firecell.operators.summary import exact_lower_medians, summarize
+from firecell.operators.summary import lower_medians_from_counts, ranged_counts, summarize, value_counts
 from firecell.plans.readings import valid_reading_rows
 from firecell.schemas import DATE_PARTS, READING_FIELDS, SUMMARY_COLUMNS
 from firecell.session import configure, shared_dir
@@ -31,18 +31,29 @@ def region_summary_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_region_day_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact per-cell, per-day lower medians with reading counts and the mean score."""
+    """Exact per-cell, per-day lower medians with reading counts and the mean score.
+
+    One pass over the readings yields (cell, day, measure, value) counts for
+    the three measurements and the score; the counts, the means and the
+    medians all come from those checkpointed counts.
+    """
     shared_dir(spark)
-    readings = scored_readings(spark, data_dir).persist()
     keys = ["region"] + list(DATE_PARTS)
-    medians = exact_lower_medians(spark, readings, keys, ["windSpeed", "temperature", "humidity"])
-    means = readings.groupBy(*keys).agg(F.avg("ffwi").alias("AverageFFWI"))
+    measures = ["windSpeed", "temperature", "humidity"]
+    counts = value_counts(scored_readings(spark, data_dir), keys, measures + ["ffwi"])
+    ranged = ranged_counts(spark, counts, keys)
+    picked = lower_medians_from_counts(ranged, keys, measures)
+    medians = picked.groupBy(*keys).pivot("measure", measures).agg(F.first("value"))
+    stats = ranged.groupBy(*keys).agg(
+        F.sum(F.when(F.col("measure") == "windSpeed", F.col("c"))).alias("n"),
+        (F.sum(F.when(F.col("measure") == "ffwi", F.col("value") * F.col("c")))
+         / F.sum(F.when(F.col("measure") == "ffwi", F.col("c")))).alias("AverageFFWI"))
     cond = None
     for k in keys:
-        c = medians[k].eqNullSafe(means[k])
+        c = stats[k].eqNullSafe(medians[k])
         cond = c if cond is None else cond & c
-    joined = medians.join(means, cond, "left")
-    return joined.select(*[medians[k] for k in keys], F.col("n").cast("bigint").alias("n"),
+    joined = stats.join(medians, cond, "left")
+    return joined.select(*[stats[k] for k in keys], F.col("n").cast("bigint").alias("n"),
                          F.col("windSpeed").alias("MedianWindSpeed"),
                          F.col("temperature").alias("MedianTemperature"),
                          F.col("humidity").alias("MedianHumidity"), "AverageFFWI")

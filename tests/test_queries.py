@@ -130,6 +130,11 @@ def test_exact_region_day_medians(spark, odd_dir, stream):
         assert r.MedianWindSpeed == brute.lower_median([v[0] for v in vals])
         assert r.MedianTemperature == brute.lower_median([v[1] for v in vals])
         assert r.MedianHumidity == brute.lower_median([v[2] for v in vals])
+        scores = [v[3] for v in vals if v[3] is not None]
+        if scores:
+            assert abs(r.AverageFFWI - sum(scores) / len(scores)) < 1e-9
+        else:
+            assert r.AverageFFWI is None
 
 
 def test_unwrap_agent_lines(spark, odd_dir):
