@@ -7,6 +7,8 @@ Output and checkpoints go to a new folder under the session's shared folder.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,22 @@ from firecell.streaming.summary_job import (batch_input_counts, read_summary_out
                                             run_summary_stream)
 
 UNTIL_READ = {"availableNow": True}
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextmanager
+def _bounded_run(spark: SparkSession):
+    """Start queries over a bounded input without the extra micro-batch that
+    only advances the watermark; the query copies the setting when it starts."""
+    before = spark.conf.get(NO_DATA_BATCHES, None)
+    spark.conf.set(NO_DATA_BATCHES, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(NO_DATA_BATCHES)
+        else:
+            spark.conf.set(NO_DATA_BATCHES, before)
 
 
 def _finish(query) -> None:
@@ -34,9 +52,10 @@ def _run_stream_summary(spark: SparkSession, data_dir: str):
     configure(spark)
     base = scratch_path(spark, "stream-summary")
     records = table_stream(spark, data_dir, "sensor_stream")
-    query = run_summary_stream(records, base + "/summary", base + "/checkpoint",
-                               quarantine_path=base + "/quarantine", counts_path=base + "/counts",
-                               trigger=UNTIL_READ)
+    with _bounded_run(spark):
+        query = run_summary_stream(records, base + "/summary", base + "/checkpoint",
+                                   quarantine_path=base + "/quarantine", counts_path=base + "/counts",
+                                   trigger=UNTIL_READ)
     _finish(query)
     return base, query
 
@@ -64,8 +83,9 @@ def agent_log_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     base = scratch_path(spark, "agent-summary")
     lines = table_stream(spark, data_dir, "agent_log_lines")
-    query = run_agent_summary_stream(lines, base + "/summary", base + "/checkpoint",
-                                     quarantine_path=base + "/quarantine", trigger=UNTIL_READ)
+    with _bounded_run(spark):
+        query = run_agent_summary_stream(lines, base + "/summary", base + "/checkpoint",
+                                         quarantine_path=base + "/quarantine", trigger=UNTIL_READ)
     _finish(query)
     return read_summary_output(spark, base + "/summary")
 
@@ -74,8 +94,9 @@ def raw_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct stream record archived unmodified, in folders by reading day."""
     configure(spark)
     base = scratch_path(spark, "raw-archive")
-    query = run_raw_archive(table_stream(spark, data_dir, "sensor_stream"), base + "/archive",
-                            base + "/checkpoint", trigger=UNTIL_READ)
+    with _bounded_run(spark):
+        query = run_raw_archive(table_stream(spark, data_dir, "sensor_stream"), base + "/archive",
+                                base + "/checkpoint", trigger=UNTIL_READ)
     _finish(query)
     archived = spark.read.parquet(base + "/archive")
     return archived.select(*[F.col(c).cast("int").alias(c) if c in ("year", "month", "day") else F.col(c)
@@ -86,8 +107,9 @@ def streaming_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-cell, per-day summary after the whole stream has been read."""
     configure(spark)
     base = scratch_path(spark, "day-summary")
-    query = run_day_summary_stream(table_stream(spark, data_dir, "sensor_stream"), base + "/changes",
-                                   base + "/checkpoint", trigger=UNTIL_READ)
+    with _bounded_run(spark):
+        query = run_day_summary_stream(table_stream(spark, data_dir, "sensor_stream"), base + "/changes",
+                                       base + "/checkpoint", trigger=UNTIL_READ)
     _finish(query)
     return current_day_summary(spark, base + "/changes")
 
@@ -96,8 +118,9 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch: non-empty partitions, record count and first record."""
     configure(spark)
     base = scratch_path(spark, "batch-profile")
-    query = run_batch_profile_stream(table_stream(spark, data_dir, "sensor_stream"), base + "/profile",
-                                     base + "/checkpoint", trigger=UNTIL_READ)
+    with _bounded_run(spark):
+        query = run_batch_profile_stream(table_stream(spark, data_dir, "sensor_stream"), base + "/profile",
+                                         base + "/checkpoint", trigger=UNTIL_READ)
     _finish(query)
     out = spark.read.parquet(base + "/profile")
     return out.select(F.col("batch_id").cast("bigint").alias("batch_id"), "partitions", "records",
