@@ -46,6 +46,27 @@ def replace_days(df: DataFrame, path: str) -> None:
     _dynamic_overwrite(_day_sized(df.select(*SUMMARY_COLUMNS)), path, list(DATE_PARTS))
 
 
+def remove_repeated_rows(spark, path: str, staging: str) -> list[tuple[int, int, int]]:
+    """Rewrite only the day partitions of the summary table at ``path`` that
+    hold repeated rows, keeping one copy of each row.  Returns those days.
+
+    The distinct rows of the affected days are first written to ``staging``
+    (a new folder), then copied over their day partitions with a dynamic
+    overwrite, so the table is never read and overwritten by the same job.
+    Days without repeated rows are not touched.
+    """
+    table = spark.read.parquet(path).select(*SUMMARY_COLUMNS)
+    repeated = (table.groupBy(*SUMMARY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(*DATE_PARTS).distinct())
+    days = [tuple(r) for r in repeated.collect()]
+    if not days:
+        return []
+    affected = table.join(repeated, list(DATE_PARTS), "left_semi").distinct()
+    affected.write.mode("overwrite").parquet(staging)
+    replace_days(spark.read.parquet(staging), path)
+    return days
+
+
 def write_quarantine(df: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Store rejected records apart from accepted data, by source (and batch)."""
     cols = ["source", "record_ref", "raw", "reason", "arrival_ts"]

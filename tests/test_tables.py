@@ -131,3 +131,21 @@ def test_failed_refresh_keeps_the_snapshot(spark, data_root, scratch):
     with pytest.raises(Exception):
         refresh_on_arrival(spark, events, "no_such_table_here", scratch, snapshot, "run")
     assert spark.read.parquet(snapshot).columns == ["marker"]
+
+
+def test_remove_repeated_rows_rewrites_only_those_days(spark, odd_dir, scratch):
+    from firecell.sinks.parquet import remove_repeated_rows
+    data_dir = odd_dir
+    rows = spark.read.parquet(os.path.join(data_dir, "weather_summary.parquet"))
+    path = os.path.join(scratch, "table")
+    rows.write.partitionBy("year", "month", "day").parquet(path)
+    before = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
+              for d, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
+    days = remove_repeated_rows(spark, path, os.path.join(scratch, "staging"))
+    back = spark.read.parquet(path).select(*rows.columns)
+    assert _bag(back.collect()) == _bag(rows.distinct().collect())
+    assert days
+    for f, mtime in before.items():
+        day = tuple(int(p.split("=")[1]) for p in f.split(os.sep) if "=" in p)
+        if day not in days:
+            assert os.path.getmtime(f) == mtime
