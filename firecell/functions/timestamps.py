@@ -41,6 +41,13 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(days)
 
 
+def utc_hour(ts) -> Column:
+    """The UTC hour of day (0-23) of an instant, independent of the session zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    micros_of_day = F.pmod(F.unix_micros(c), F.lit(MICROS_PER_DAY))
+    return F.floor(micros_of_day / F.lit(3_600_000_000)).cast("int")
+
+
 def date_part_columns(ts) -> list[Column]:
     """``year``, ``month`` and ``day`` (ints) of the UTC date of an instant."""
     d = utc_date(ts)

@@ -10,6 +10,7 @@ from firecell.operators.intake import judge_agent_lines
 from firecell.operators.readings import distinct_records, with_date_parts, with_ffwi, with_region
 from firecell.operators.summary import lower_medians_from_counts, ranged_counts, summarize, value_counts
 from firecell.plans.readings import valid_reading_rows
+from firecell.functions.timestamps import utc_hour
 from firecell.schemas import DATE_PARTS, READING_FIELDS, SUMMARY_COLUMNS
 from firecell.session import configure, shared_dir
 from firecell.sources.tables import read_table, spread
@@ -82,3 +83,17 @@ def late_day_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     days = late_days(spark, data_dir).select(*DATE_PARTS)
     readings = scored_readings(spark, data_dir).join(days, list(DATE_PARTS), "left_semi")
     return summarize(readings).select(*SUMMARY_COLUMNS)
+
+
+def region_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid cell and UTC hour of day (0-23), over all days: accepted
+    readings, readings with a score, and the mean score with its lower and
+    upper quartile, which shows each cell's daily fire-weather cycle."""
+    readings = scored_readings(spark, data_dir)
+    hour = utc_hour("ts").alias("hour")
+    return (readings.groupBy("region", hour).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("ffwi").alias("scored"),
+        F.avg("ffwi").alias("AverageFFWI"),
+        F.percentile_approx("ffwi", 0.25, 10000).alias("LowerQuartileFFWI"),
+        F.percentile_approx("ffwi", 0.75, 10000).alias("UpperQuartileFFWI")))

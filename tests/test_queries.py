@@ -386,3 +386,25 @@ def test_transform_result_counts(spark, odd_dir, transform_records):
         r.invocation_id: 0 for r in got if r.invocation_id not in sizes}
     for r in got:
         assert r.ok + r.failed == r.records
+
+
+def test_region_hourly_profile(spark, odd_dir, stream):
+    groups = defaultdict(list)
+    for v in stream.values():
+        if v["reason"] is None:
+            f = v["fields"]
+            groups[(brute.region(f["latitude"], f["longitude"]), v["ts"].hour)].append(
+                brute.ffwi(f["temperature"], f["humidity"], f["windSpeed"]))
+    rows = summaries.region_hourly_profile(spark, odd_dir).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        scores = groups[(r.region, r.hour)]
+        present = sorted(s for s in scores if s is not None)
+        assert r.readings == len(scores) and r.scored == len(present)
+        if present:
+            assert abs(r.AverageFFWI - sum(present) / len(present)) < 1e-9
+            n = len(present)
+            assert r.LowerQuartileFFWI == present[max(0, -(-n // 4) - 1)]
+            assert r.UpperQuartileFFWI == present[max(0, -(-3 * n // 4) - 1)]
+        else:
+            assert r.AverageFFWI is None
