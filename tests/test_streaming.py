@@ -186,3 +186,23 @@ def test_agent_stream_counts_every_line(spark, small_dir, scratch):
     total = pq.read_metadata(os.path.join(small_dir, "agent_log_lines.parquet")).num_rows
     assert sum(c.accepted + c.rejected for c in counts) == total
     assert spark.read.parquet(q).count() == sum(c.rejected for c in counts)
+
+
+def test_refresh_stream_serves_arrived_days(spark, data_root, scratch):
+    from firecell.plans import tables
+    from firecell.streaming.arrival_job import arrived_days, run_refresh_stream
+    data_dir = os.path.join(data_root, "sf0.01")
+    name = tables.publish_summary_table(spark, data_dir)
+    _split(data_dir, "arrival_events", os.path.join(scratch, "in"), 2, "received_at")
+    events = table_stream(spark, os.path.join(scratch, "in"), "arrival_events", max_files_per_trigger=1)
+    snapshot = os.path.join(scratch, "snapshot")
+    _run(run_refresh_stream(spark, events, name, scratch, snapshot, os.path.join(scratch, "ck"), UNTIL_READ))
+    exports = [d for d in os.listdir(os.path.join(scratch, "query-results")) if d.startswith("batch-")]
+    assert len(exports) == 2
+    # The snapshot holds what the last batch selected: rows of the days its arrivals named.
+    last = spark.read.parquet(os.path.join(scratch, "in", "arrival_events.parquet", "part-0001.parquet"))
+    days = {tuple(r) for r in arrived_days(last).collect()}
+    summary = spark.read.parquet(os.path.join(data_dir, "weather_summary.parquet")).collect()
+    want = sorted((tuple(r) for r in summary if (r.year, r.month, r.day) in days), key=repr)
+    got = sorted((tuple(r) for r in spark.read.parquet(snapshot).collect()), key=repr)
+    assert got == want and got
