@@ -6,7 +6,7 @@ or a flooding sensor is pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from firecell.functions.region import region_key
@@ -93,6 +93,22 @@ def late_arrival_partitions(readings: DataFrame) -> DataFrame:
         F.max("arrival_ts").alias("last_arrival"))
 
 
+def sensor_gaps(readings: DataFrame) -> DataFrame:
+    """Runs of UTC days with no accepted reading, per sensor, between its first
+    and last reading day.
+
+    A window orders each sensor's distinct reading days, so a task holds at
+    most one sensor's calendar, however many readings the sensor sent.
+    """
+    located = readings.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    days = located.select("latitude", "longitude", utc_date("ts").alias("day_seen")).distinct()
+    following = F.lead("day_seen").over(Window.partitionBy("latitude", "longitude").orderBy("day_seen"))
+    gaps = days.withColumn("_next", following).filter(F.datediff("_next", "day_seen") > 1)
+    return gaps.select("latitude", "longitude", region_key("latitude", "longitude").alias("region"),
+                       F.date_add("day_seen", 1).alias("gap_start"), F.date_sub("_next", 1).alias("gap_end"),
+                       (F.datediff("_next", "day_seen") - 1).cast("bigint").alias("missing_days"))
+
+
 def latest_records(records: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` distinct records that arrived last, with their parsed fields.
 

@@ -64,6 +64,13 @@ def sensor_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.sensor_day_activity(with_date_parts(valid_reading_rows(spark, data_dir)))
 
 
+def sensor_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor (exact coordinates): runs of UTC days without an accepted
+    reading between its first and last reading day, to find sensors that
+    went silent."""
+    return diagnostics.sensor_gaps(valid_reading_rows(spark, data_dir))
+
+
 def late_arrival_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading days that received readings after they ended, with counts and delays."""
     return diagnostics.late_arrival_partitions(with_date_parts(valid_reading_rows(spark, data_dir)))

@@ -408,3 +408,21 @@ def test_region_hourly_profile(spark, odd_dir, stream):
             assert r.UpperQuartileFFWI == present[max(0, -(-3 * n // 4) - 1)]
         else:
             assert r.AverageFFWI is None
+
+
+def test_sensor_gap_report(spark, odd_dir, stream):
+    from datetime import timedelta
+    days = defaultdict(set)
+    for v in stream.values():
+        f = v["fields"]
+        if v["reason"] is None and f["latitude"] is not None and f["longitude"] is not None:
+            days[(f["latitude"], f["longitude"])].add(v["ts"].date())
+    want = set()
+    for (lat, lon), seen in days.items():
+        ordered = sorted(seen)
+        for a, b in zip(ordered, ordered[1:]):
+            if (b - a).days > 1:
+                want.add((lat, lon, a + timedelta(days=1), b - timedelta(days=1), (b - a).days - 1))
+    got = {(r.latitude, r.longitude, r.gap_start, r.gap_end, r.missing_days)
+           for r in reports.sensor_gap_report(spark, odd_dir).collect()}
+    assert got == want
