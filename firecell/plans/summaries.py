@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firecell.operators.diagnostics import late_arrival_partitions as late_days_of
 from firecell.operators.intake import judge_agent_lines
 from firecell.operators.readings import distinct_records, with_date_parts, with_ffwi, with_region
-from firecell.operators.summary import lower_medians_from_counts, ranged_counts, summarize, value_counts
+from firecell.operators.summary import (lower_medians_from_counts, mean_ffwi, median_columns, ranged_counts,
+                                       summarize, value_counts)
 from firecell.plans.readings import valid_reading_rows
-from firecell.functions.timestamps import utc_hour
+from firecell.functions.timestamps import utc_date, utc_hour
 from firecell.schemas import DATE_PARTS, READING_FIELDS, SUMMARY_COLUMNS
 from firecell.session import configure, shared_dir
 from firecell.sources.tables import read_table, spread
@@ -80,9 +81,15 @@ def late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_day_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of only the days that received late readings, computed
     over all accepted readings of those days."""
-    days = late_days(spark, data_dir).select(*DATE_PARTS)
-    readings = scored_readings(spark, data_dir).join(days, list(DATE_PARTS), "left_semi")
-    return summarize(readings).select(*SUMMARY_COLUMNS)
+    readings = scored_readings(spark, data_dir)
+    # One pass: summarise every cell-day and note whether it got a late
+    # reading, then keep the days where any cell did.  The window over a day
+    # holds one row per cell, never the readings themselves.
+    late = (utc_date("arrival_ts") > utc_date("ts")).cast("int")
+    per_cell = readings.groupBy("region", *DATE_PARTS).agg(
+        *median_columns(), mean_ffwi(), F.max(late).alias("_late"))
+    day_is_late = F.max("_late").over(Window.partitionBy(*DATE_PARTS))
+    return per_cell.withColumn("_day_late", day_is_late).filter(F.col("_day_late") == 1).select(*SUMMARY_COLUMNS)
 
 
 def region_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
