@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firecell.functions.json_text import as_string, is_object_text, with_member_kinds, with_members
 from firecell.functions.timestamps import date_part_columns, reading_instant
-from firecell.operators.columns import evaluate_once
 from firecell.session import configure
 from firecell.streaming.common import DEFAULT_DEDUP_HORIZON, dedup_records, start
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firecell.operators.diagnostics import preview, with_counts
 from firecell.operators.envelopes import envelope_line, to_envelopes, unwrap_envelopes
-from firecell.operators.readings import filter_valid, judge_readings, parse_readings
+from firecell.operators.readings import filter_valid, parse_readings
 from firecell.operators.summary import exact_lower_medians, summarize
 from firecell.operators.transform import decode_records, encode_records, flatten_records, transform_records
 from firecell.sources.stream import read_agent_log_files, stream_agent_log_files

@@ -2,15 +2,12 @@
 
 import os
 import shutil
-from datetime import timezone
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from firecell.plans import summaries
-from firecell.schemas import SUMMARY_COLUMNS
 from firecell.sources.stream import table_stream
 from firecell.streaming.archive_job import run_raw_archive
 from firecell.streaming.day_state import current_day_summary, run_day_summary_stream
