@@ -24,6 +24,35 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder a catalog table's files live in."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def register_days(spark: SparkSession, name: str, days) -> int:
+    """Register the day partitions in ``days`` ((year, month, day) tuples)
+    whose folders exist under the table's location; returns how many.
+
+    Only the named folders are looked up, so the cost follows the arrivals,
+    not the table's age.  Days without a folder (impossible dates such as
+    month 13, or files not yet visible) are skipped, and registering a day
+    twice changes nothing.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
+    fs = root.getFileSystem(conf)
+    added = 0
+    for year, month, day in days:
+        folder = jvm.org.apache.hadoop.fs.Path(root, f"year={int(year)}/month={int(month)}/day={int(day)}")
+        if fs.exists(folder):
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS "
+                      f"PARTITION (year={int(year)}, month={int(month)}, day={int(day)})")
+            added += 1
+    return added
+
+
 def query_day(df: DataFrame, year: int, month: int, day: int) -> DataFrame:
     """Every row of one day, all columns.  On a partitioned table the equality
     filters prune to the one day folder; an impossible date selects nothing."""

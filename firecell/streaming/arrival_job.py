@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firecell.operators.arrivals import distinct_messages, parse_arrivals, with_path_partition
 from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS
 from firecell.session import configure
-from firecell.sinks.catalog import recover_partitions
+from firecell.sinks.catalog import recover_partitions, register_days
 from firecell.sinks.parquet import export_result, refresh_snapshot
 from firecell.streaming.common import start
 
@@ -37,15 +37,22 @@ def select_days(table: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def refresh_on_arrival(spark: SparkSession, events: DataFrame, table: str, out_folder: str,
-                       snapshot_path: str, label: str) -> DataFrame:
+                       snapshot_path: str, label: str, register: str = "arrived") -> DataFrame:
     """Handle one set of arrival notifications against catalog table ``table``.
 
-    Returns the selected rows (as exported).  Raises on any failure, in which
-    case the snapshot is not touched.
+    ``register`` is 'arrived' to register just the partition folders of the
+    arrived days (the day list of one set of notifications is small), or
+    'all' to recover every partition folder of the table.  Returns the
+    selected rows (as exported).  Raises on any failure, in which case the
+    snapshot is not touched.
     """
     configure(spark)
-    recover_partitions(spark, table)
-    selected = select_days(spark.table(table), arrived_days(events))
+    days = arrived_days(events)
+    if register == "all":
+        recover_partitions(spark, table)
+    else:
+        register_days(spark, table, [tuple(r) for r in days.collect()])
+    selected = select_days(spark.table(table), days)
     path = export_result(selected, out_folder, label)
     exported = spark.read.schema(", ".join(
         f"{c} {t}" for c, t in zip(SUMMARY_COLUMNS, ["string"] + ["double"] * 4 + ["int"] * 3)

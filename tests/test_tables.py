@@ -149,3 +149,21 @@ def test_remove_repeated_rows_rewrites_only_those_days(spark, odd_dir, scratch):
         day = tuple(int(p.split("=")[1]) for p in f.split(os.sep) if "=" in p)
         if day not in days:
             assert os.path.getmtime(f) == mtime
+
+
+def test_register_days_adds_only_existing_named_days(spark, data_root, scratch):
+    from firecell.sinks.catalog import register_days
+    data_dir = os.path.join(data_root, "sf0.01")
+    rows = spark.read.parquet(os.path.join(data_dir, "weather_summary.parquet"))
+    path = os.path.join(scratch, "table")
+    rows.write.partitionBy("year", "month", "day").parquet(path)
+    define_summary_table(spark, "summary_days_under_test", path)
+    try:
+        named = [(2024, 7, 15), (2024, 13, 12), (2024, 7, 15)]
+        assert register_days(spark, "summary_days_under_test", named) == 2
+        assert register_days(spark, "summary_days_under_test", named) == 2
+        assert spark.sql("SHOW PARTITIONS summary_days_under_test").count() == 1
+        assert spark.table("summary_days_under_test").count() == \
+            rows.filter("year = 2024 and month = 7 and day = 15").count()
+    finally:
+        spark.sql("DROP TABLE IF EXISTS summary_days_under_test")
