@@ -28,7 +28,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     core parse.  Inputs that already have enough splits are left alone, so a
     large table pays no extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the underlying splits (remote
+        # clients) keep the input as it is.
         return df
-    return df.repartition(target)
+    return df if splits >= target else df.repartition(target)
