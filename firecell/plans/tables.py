@@ -12,7 +12,7 @@ from firecell.operators.arrivals import distinct_messages, parse_arrivals, with_
 from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS
 from firecell.session import configure, scratch_path
 from firecell.sinks.catalog import define_summary_table, query_day, recover_partitions as recover
-from firecell.sinks.parquet import export_result
+from firecell.sinks.parquet import by_day, export_result
 from firecell.sources.tables import read_table
 from firecell.streaming.arrival_job import refresh_on_arrival
 
@@ -53,7 +53,7 @@ def publish_summary_table(spark: SparkSession, data_dir: str) -> str:
     a table over them, and return the table name (partitions not yet registered)."""
     path = scratch_path(spark, "weather-summary")
     rows = summary_rows(spark, data_dir)
-    rows.repartition(*DATE_PARTS).write.partitionBy(*DATE_PARTS).parquet(path)
+    by_day(rows).write.partitionBy(*DATE_PARTS).parquet(path)
     name = f"weather_summary_{uuid.uuid4().hex[:10]}"
     define_summary_table(spark, name, path)
     return name

@@ -21,10 +21,18 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_cols, fmt: str = "par
        .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def _day_sized(df: DataFrame) -> DataFrame:
-    # One task per day partition keeps the small summary from scattering into
-    # one file per task and day; a day's summary is at most one row per cell.
-    return df.repartition(*DATE_PARTS)
+# Most tasks that write summary day folders at once.  A summary holds at most
+# one row per cell and day (per batch), so a few dozen writers keep up.
+MAX_WRITE_TASKS = 64
+
+
+def by_day(df: DataFrame) -> DataFrame:
+    """Rows arranged so each day folder is written by one task (one file per day)."""
+    # All rows of a day go to one task, so each write leaves one file per day
+    # instead of one per task and day.  The explicit task count keeps adaptive
+    # execution from merging everything into a single writer.
+    tasks = min(MAX_WRITE_TASKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *DATE_PARTS)
 
 
 def write_summary(df: DataFrame, path: str, batch_id: int | None = None) -> None:
@@ -35,15 +43,15 @@ def write_summary(df: DataFrame, path: str, batch_id: int | None = None) -> None
     """
     out = df.select(*SUMMARY_COLUMNS)
     if batch_id is None:
-        _day_sized(out).write.mode("append").partitionBy(*DATE_PARTS).parquet(path)
+        by_day(out).write.mode("append").partitionBy(*DATE_PARTS).parquet(path)
         return
     out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    _dynamic_overwrite(_day_sized(out), path, list(DATE_PARTS) + ["batch_id"])
+    _dynamic_overwrite(by_day(out), path, list(DATE_PARTS) + ["batch_id"])
 
 
 def replace_days(df: DataFrame, path: str) -> None:
     """Overwrite only the day partitions present in ``df``; other days stay."""
-    _dynamic_overwrite(_day_sized(df.select(*SUMMARY_COLUMNS)), path, list(DATE_PARTS))
+    _dynamic_overwrite(by_day(df.select(*SUMMARY_COLUMNS)), path, list(DATE_PARTS))
 
 
 def remove_repeated_rows(spark, path: str, staging: str) -> list[tuple[int, int, int]]:

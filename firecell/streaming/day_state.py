@@ -21,6 +21,7 @@ from firecell.operators.readings import with_date_parts, with_ffwi, with_region
 from firecell.operators.summary import summarize
 from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS
 from firecell.session import configure
+from firecell.sinks.parquet import by_day
 from firecell.streaming.common import DEFAULT_DEDUP_HORIZON, dedup_records, start
 
 KEY = ("region",) + DATE_PARTS
@@ -29,7 +30,7 @@ KEY = ("region",) + DATE_PARTS
 def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(*SUMMARY_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        (out.repartition(*DATE_PARTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (by_day(out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*DATE_PARTS, "batch_id").parquet(path))
     return write
 
