@@ -47,11 +47,14 @@ def refresh_on_arrival(spark: SparkSession, events: DataFrame, table: str, out_f
     snapshot is not touched.
     """
     configure(spark)
-    days = arrived_days(events)
+    # The distinct days named by one set of notifications: a short list,
+    # used both to register partitions and to select rows.
+    day_list = [tuple(r) for r in arrived_days(events).collect()]
     if register == "all":
         recover_partitions(spark, table)
     else:
-        register_days(spark, table, [tuple(r) for r in days.collect()])
+        register_days(spark, table, day_list)
+    days = spark.createDataFrame(day_list, "year int, month int, day int")
     selected = select_days(spark.table(table), days)
     path = export_result(selected, out_folder, label)
     exported = spark.read.schema(", ".join(
