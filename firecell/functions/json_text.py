@@ -55,7 +55,16 @@ def is_object_text(text: Column, corrupt: Column) -> Column:
     Never null: null, empty or blank text is not an object.
     """
     bare = F.btrim(text, F.lit(JSON_SPACE_CHARS))
-    return F.coalesce(corrupt.isNull() & bare.startswith("{") & bare.endswith("}"), F.lit(False))
+    shaped = corrupt.isNull() & bare.startswith("{") & bare.endswith("}")
+    # An object with one closing brace ends at it.  With more braces there may
+    # be text behind the object, which shows when it is parsed inside a list.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", PARSE_OPTIONS)
+    alone = (F.size(listed) == 2) & F.startswith(F.schema_of_variant(F.get(listed, F.lit(0))), F.lit("OBJECT"))
+    ends_once = F.when(F.instr(bare, "}") == F.length(bare), True).otherwise(alone)
+    # The parser also takes spellings of infinity that JSON feeds do not use.
+    bare_tokens = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
+    odd_number = F.when(F.rlike(text, F.lit(r"[+]Inf|INF")), F.rlike(bare_tokens, F.lit(r"[+]Inf|INF"))).otherwise(False)
+    return F.coalesce(F.when(shaped, ends_once & ~odd_number), F.lit(False))
 
 
 def kind_of(type_name: Column) -> Column:

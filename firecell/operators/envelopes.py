@@ -52,6 +52,8 @@ def envelope_key(data_col, n_keys: int = 100):
 def to_envelopes(df: DataFrame, n_keys: int = 100, keep=()) -> DataFrame:
     """Serialise readings as ``Data`` (six members, nulls written) and ``PartitionKey``."""
     data = F.to_json(F.struct(*[F.col(f) for f in READING_FIELDS]), {"ignoreNullFields": "false"})
+    # Non-finite numbers are written as text; a reading holds them as bare tokens.
+    data = F.regexp_replace(data, r'"(latitude|longitude|temperature|humidity|windSpeed)":"(NaN|-?Infinity)"', '"$1":$2')
     out = df.select(*keep, data.alias("Data"))
     return out.withColumn("PartitionKey", envelope_key("Data", n_keys))
 

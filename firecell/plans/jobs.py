@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from firecell.operators.intake import judge_agent_lines, judge_stream_records
 from firecell.schemas import RECORD_KEY
 from firecell.session import configure, scratch_path
+from firecell.sinks.parquet import write_quarantine
 from firecell.sources.stream import table_stream
 from firecell.sources.tables import read_table, spread
 from firecell.streaming.archive_job import ARCHIVE_COLUMNS, run_raw_archive
 from firecell.streaming.day_state import current_day_summary, run_day_summary_stream
 from firecell.streaming.profile_job import run_batch_profile_stream
-from firecell.streaming.summary_job import (batch_input_counts, read_summary_output, run_agent_summary_stream,
+from firecell.streaming.summary_job import (read_summary_output, run_agent_summary_stream,
                                             run_summary_stream)
 
 UNTIL_READ = {"availableNow": True}
@@ -48,7 +49,7 @@ def _finish(query) -> None:
         raise query.exception()
 
 
-def _run_stream_summary(spark: SparkSession, data_dir: str):
+def _run_stream_summary(spark: SparkSession, data_dir: str) -> str:
     configure(spark)
     base = scratch_path(spark, "stream-summary")
     records = table_stream(spark, data_dir, "sensor_stream")
@@ -57,25 +58,20 @@ def _run_stream_summary(spark: SparkSession, data_dir: str):
                                    quarantine_path=base + "/quarantine", counts_path=base + "/counts",
                                    trigger=UNTIL_READ)
     _finish(query)
-    return base, query
+    return base
 
 
 def stream_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch, grid-cell and day summaries of the sensor stream."""
-    base, _ = _run_stream_summary(spark, data_dir)
+    base = _run_stream_summary(spark, data_dir)
     return read_summary_output(spark, base + "/summary")
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of the main job: records read, accepted, rejected, summary rows written."""
-    base, query = _run_stream_summary(spark, data_dir)
-    inputs = [(b, n) for b, n in batch_input_counts(query) if n > 0]
-    read = spark.createDataFrame(inputs, "batch_id bigint, records_in bigint")
-    counts = spark.read.parquet(base + "/counts").withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    joined = read.join(counts, "batch_id", "left")
-    return joined.select("batch_id", "records_in",
-                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                           for c in ("accepted", "rejected", "rows_out")])
+    base = _run_stream_summary(spark, data_dir)
+    return spark.read.parquet(base + "/counts").select(
+        F.col("batch_id").cast("bigint").alias("batch_id"), "records_in", "accepted", "rejected", "rows_out")
 
 
 def agent_log_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +124,8 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected record of the stream (distinct) and the collector log, with its reason."""
+    """Every rejected record of the stream (distinct) and the collector log, with its reason,
+    as stored in a quarantine table of its own."""
     configure(spark)
     records = spread(read_table(spark, data_dir, "sensor_stream").select(*RECORD_KEY, "arrival_ts", "data"))
     # Judge before removing copies: only the few rejected rows, raw text
@@ -136,4 +133,6 @@ def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = judge_stream_records(records).filter(F.col("reason").isNotNull()).dropDuplicates(["record_ref"])
     lines = spread(read_table(spark, data_dir, "agent_log_lines").select("file_name", "line_no", "line"))
     agent = judge_agent_lines(lines).filter(F.col("reason").isNotNull())
-    return stream.unionByName(agent).select("source", "record_ref", "raw", "reason", "arrival_ts")
+    path = scratch_path(spark, "quarantine")
+    write_quarantine(stream.unionByName(agent), path)
+    return spark.read.parquet(path).select("source", "record_ref", "raw", "reason", "arrival_ts")

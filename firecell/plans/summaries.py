@@ -12,8 +12,9 @@ from firecell.operators.summary import (lower_medians_from_counts, mean_ffwi, me
                                        summarize, value_counts)
 from firecell.plans.readings import valid_reading_rows
 from firecell.functions.timestamps import utc_date, utc_hour
-from firecell.schemas import DATE_PARTS, READING_FIELDS, SUMMARY_COLUMNS
-from firecell.session import configure, shared_dir
+from firecell.schemas import DATE_PARTS, READING_FIELDS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from firecell.session import configure, scratch_path, shared_dir
+from firecell.sinks.parquet import replace_days
 from firecell.sources.tables import read_table, spread
 
 
@@ -23,8 +24,16 @@ def scored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per grid cell and UTC day: lower medians of wind, temperature, humidity and mean score."""
-    return summarize(scored_readings(spark, data_dir))
+    """Per grid cell and UTC day: lower medians of wind, temperature, humidity and mean score,
+    as stored in a table partitioned by day."""
+    return _stored_days(spark, summarize(scored_readings(spark, data_dir)), "region-days")
+
+
+def _stored_days(spark: SparkSession, rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Replace the days of ``rows`` in the summary table at ``path`` (default: a new one) and return them."""
+    path = path or scratch_path(spark, name)
+    replace_days(rows, path)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
 
 
 def region_summary_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +87,10 @@ def late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_days_of(with_date_parts(valid_reading_rows(spark, data_dir)))
 
 
-def late_day_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_day_rebuild(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The daily summary of only the days that received late readings, computed
-    over all accepted readings of those days."""
+    over all accepted readings of those days.  Replaces these days, and no
+    others, in the summary table at ``path`` (default: a new one)."""
     readings = scored_readings(spark, data_dir)
     # One pass: summarise every cell-day and note whether it got a late
     # reading, then keep the days where any cell did.  The window over a day
@@ -89,7 +99,8 @@ def late_day_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     per_cell = readings.groupBy("region", *DATE_PARTS).agg(
         *median_columns(), mean_ffwi(), F.max(late).alias("_late"))
     day_is_late = F.max("_late").over(Window.partitionBy(*DATE_PARTS))
-    return per_cell.withColumn("_day_late", day_is_late).filter(F.col("_day_late") == 1).select(*SUMMARY_COLUMNS)
+    rebuilt = per_cell.withColumn("_day_late", day_is_late).filter(F.col("_day_late") == 1).select(*SUMMARY_COLUMNS)
+    return _stored_days(spark, rebuilt, "late-days", path)
 
 
 def region_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firecell.operators.arrivals import distinct_messages, parse_arrivals, with_path_partition
-from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS
+from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from firecell.session import configure, scratch_path
 from firecell.sinks.catalog import define_summary_table, query_day, recover_partitions as recover
-from firecell.sinks.parquet import by_day, export_result
+from firecell.sinks.parquet import by_day, export_result, remove_repeated_rows
 from firecell.sources.tables import read_table
 from firecell.streaming.arrival_job import refresh_on_arrival
 
@@ -83,8 +83,12 @@ def export_day_results(spark: SparkSession, data_dir: str, day: tuple[int, int,
 
 
 def summary_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary table with rows repeated by replayed appends kept once."""
-    return summary_rows(spark, data_dir).distinct()
+    """The summary table after keeping once the rows that replayed appends repeated;
+    only the days that held such rows are written anew."""
+    path = scratch_path(spark, "distinct-summary")
+    by_day(summary_rows(spark, data_dir)).write.partitionBy(*DATE_PARTS).parquet(path)
+    remove_repeated_rows(spark, path, scratch_path(spark, "distinct-staging"))
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
 
 
 def parse_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from firecell.schemas import SUMMARY_SCHEMA
 
 
-def define_summary_table(spark: SparkSession, name: str, path: str) -> None:
-    """Declare the date-partitioned summary table over existing Parquet folders."""
+def define_summary_table(spark: SparkSession, name: str, path: str, per_batch: bool = False) -> None:
+    """Declare the date-partitioned summary table over existing Parquet folders.
+
+    ``per_batch`` is for the table the summary job writes, whose days hold a
+    folder per micro-batch: ``batch_id`` becomes its last partition column.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SUMMARY_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-              f"PARTITIONED BY (year, month, day) LOCATION '{path}'")
+    levels = "year, month, day" + ", batch_id" * per_batch
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}{', batch_id bigint' * per_batch}) USING parquet "
+              f"PARTITIONED BY ({levels}) LOCATION '{path}'")
 
 
 def recover_partitions(spark: SparkSession, name: str) -> None:
@@ -31,26 +36,31 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def register_days(spark: SparkSession, name: str, days) -> int:
-    """Register the day partitions in ``days`` ((year, month, day) tuples)
-    whose folders exist under the table's location; returns how many.
+    """Register the partition folders of ``days`` ((year, month, day) tuples)
+    under the table's location; returns how many.
 
-    Only the named folders are looked up, so the cost follows the arrivals,
-    not the table's age.  Days without a folder (impossible dates such as
-    month 13, or files not yet visible) are skipped, and registering a day
-    twice changes nothing.
+    Only folders of the named days are listed, so the cost follows the
+    arrivals, not the table's age.  Months and days may be written with a
+    leading zero, and a day may hold a folder per micro-batch.  Days without a
+    folder (impossible dates, or files not yet visible) are skipped, and
+    registering a day twice changes nothing.
     """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
-    fs = root.getFileSystem(conf)
-    added = 0
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    per_batch = "batch_id" in spark.table(name).columns
+    found = {}
     for year, month, day in days:
-        folder = jvm.org.apache.hadoop.fs.Path(root, f"year={int(year)}/month={int(month)}/day={int(day)}")
-        if fs.exists(folder):
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS "
-                      f"PARTITION (year={int(year)}, month={int(month)}, day={int(day)})")
-            added += 1
-    return added
+        for folder in {f"year={year}/month={m}/day={d}" for m in (month, f"{month:02d}") for d in (day, f"{day:02d}")}:
+            path = jvm.org.apache.hadoop.fs.Path(root, folder + "/batch_id=*" * per_batch)
+            for status in fs.globStatus(path) or []:
+                where = status.getPath()
+                batch = f", batch_id={int(where.getName().partition('=')[2])}" if per_batch else ""
+                found[f"year={year}, month={month}, day={day}{batch}"] = where.toString()
+    if found:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS "
+                  + " ".join(f"PARTITION ({values}) LOCATION '{where}'" for values, where in found.items()))
+    return len(found)
 
 
 def query_day(df: DataFrame, year: int, month: int, day: int) -> DataFrame:

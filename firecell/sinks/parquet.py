@@ -21,18 +21,10 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_cols, fmt: str = "par
        .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-# Most tasks that write summary day folders at once.  A summary holds at most
-# one row per cell and day (per batch), so a few dozen writers keep up.
-MAX_WRITE_TASKS = 64
-
-
 def by_day(df: DataFrame) -> DataFrame:
-    """Rows arranged so each day folder is written by one task (one file per day)."""
-    # All rows of a day go to one task, so each write leaves one file per day
-    # instead of one per task and day.  The explicit task count keeps adaptive
-    # execution from merging everything into a single writer.
-    tasks = min(MAX_WRITE_TASKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *DATE_PARTS)
+    """Rows arranged by day, so that a day folder gets few files; adaptive
+    execution splits a day too large for one task."""
+    return df.hint("rebalance", *DATE_PARTS)
 
 
 def write_summary(df: DataFrame, path: str, batch_id: int | None = None) -> None:
@@ -50,8 +42,10 @@ def write_summary(df: DataFrame, path: str, batch_id: int | None = None) -> None
 
 
 def replace_days(df: DataFrame, path: str) -> None:
-    """Overwrite only the day partitions present in ``df``; other days stay."""
-    _dynamic_overwrite(by_day(df.select(*SUMMARY_COLUMNS)), path, list(DATE_PARTS))
+    """Overwrite only the day partitions present in ``df``; other days stay.
+    Rows that carry a ``batch_id`` keep it as the folder below the day."""
+    levels = [c for c in ("batch_id",) if c in df.columns]
+    _dynamic_overwrite(by_day(df.select(*SUMMARY_COLUMNS, *levels)), path, [*DATE_PARTS, *levels])
 
 
 def remove_repeated_rows(spark, path: str, staging: str) -> list[tuple[int, int, int]]:
@@ -61,10 +55,13 @@ def remove_repeated_rows(spark, path: str, staging: str) -> list[tuple[int, int,
     The distinct rows of the affected days are first written to ``staging``
     (a new folder), then copied over their day partitions with a dynamic
     overwrite, so the table is never read and overwritten by the same job.
-    Days without repeated rows are not touched.
+    Days without repeated rows are not touched.  In a per-batch table, equal
+    rows of different batches are not repeats.
     """
-    table = spark.read.parquet(path).select(*SUMMARY_COLUMNS)
-    repeated = (table.groupBy(*SUMMARY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    table = spark.read.parquet(path)
+    columns = [*SUMMARY_COLUMNS, *(c for c in ("batch_id",) if c in table.columns)]
+    table = table.select(*columns)
+    repeated = (table.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > 1).select(*DATE_PARTS).distinct())
     days = [tuple(r) for r in repeated.collect()]
     if not days:

@@ -2,13 +2,12 @@
 summaries, batch diagnostics and refresh on file arrival."""
 
 from firecell.streaming.common import dedup_records, start
-from firecell.streaming.summary_job import (SummaryBatchWriter, run_summary_stream, run_agent_summary_stream,
-                                            batch_input_counts)
+from firecell.streaming.summary_job import (SummaryBatchWriter, run_summary_stream, run_agent_summary_stream)
 from firecell.streaming.archive_job import run_raw_archive
 from firecell.streaming.day_state import run_day_summary_stream, current_day_summary
 from firecell.streaming.profile_job import run_batch_profile_stream
 from firecell.streaming.arrival_job import refresh_on_arrival, run_refresh_stream
 
 __all__ = ["dedup_records", "start", "SummaryBatchWriter", "run_summary_stream", "run_agent_summary_stream",
-           "batch_input_counts", "run_raw_archive", "run_day_summary_stream", "current_day_summary",
+           "run_raw_archive", "run_day_summary_stream", "current_day_summary",
            "run_batch_profile_stream", "refresh_on_arrival", "run_refresh_stream"]

@@ -3,8 +3,8 @@
 Nothing is filtered; malformed and implausible records are archived too.  A
 record is dated by its reading time when its text is a JSON object with a
 valid ``timestamp`` member, whatever its other members; otherwise it lands in
-the null partition.  The Parquet file sink commits each batch exactly once, so
-a restart neither loses nor repeats records.
+the null partition.  Each batch writes its own folders below the days, so
+running it again neither loses nor repeats records.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firecell.functions.json_text import as_string, is_object_text, with_member_kinds, with_members
 from firecell.functions.timestamps import date_part_columns, reading_instant
 from firecell.session import configure
-from firecell.streaming.common import DEFAULT_DEDUP_HORIZON, dedup_records, start
+from firecell.streaming.common import SeenRecords, start
 
 ARCHIVE_COLUMNS = ("shard_id", "sequence_number", "partition_key", "arrival_ts", "raw", "year", "month", "day")
 
@@ -31,10 +31,15 @@ def archive_rows(records: DataFrame) -> DataFrame:
                          F.col("data").alias("raw"), *date_part_columns(ts))
 
 
-def run_raw_archive(records: DataFrame, archive_path: str, checkpoint: str, trigger: dict | None = None,
-                    dedup_horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
+def run_raw_archive(records: DataFrame, archive_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start archiving a normalised record stream, one copy per record key."""
     configure(records.sparkSession)
-    rows = archive_rows(dedup_records(records, dedup_horizon))
-    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("year", "month", "day")
-    return start(writer.option("path", archive_path), checkpoint, trigger)
+    seen = SeenRecords(checkpoint.rstrip("/") + "-records")
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        rows = archive_rows(seen.fresh(batch, batch_id)).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        (rows.hint("rebalance", "year", "month", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day", "batch_id")
+         .parquet(archive_path))
+
+    return start(records.writeStream.foreachBatch(archive), checkpoint, trigger)

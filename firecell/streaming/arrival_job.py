@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firecell.operators.arrivals import distinct_messages, parse_arrivals, with_path_partition
-from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS
+from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from firecell.session import configure
 from firecell.sinks.catalog import recover_partitions, register_days
 from firecell.sinks.parquet import export_result, refresh_snapshot
 from firecell.streaming.common import start
 
+DAYS = "year int, month int, day int"
+
 
 def arrived_days(events: DataFrame) -> DataFrame:
     """Distinct (year, month, day) named by arrived summary-file keys."""
@@ -28,49 +30,58 @@ def arrived_days(events: DataFrame) -> DataFrame:
     return parts.filter(F.col("status") == 200).select(*DATE_PARTS).distinct()
 
 
-def select_days(table: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows of ``table`` whose day is in ``days``; each row once, however many
-    arrivals name its day.  A semi-join on the partition columns, so adaptive
-    execution broadcasts the day list when it is small and the scan of a
-    partitioned table is pruned to those days."""
-    return table.join(days, list(DATE_PARTS), "left_semi").select(*SUMMARY_COLUMNS)
+def select_days(table: DataFrame, days: list[tuple[int, int, int]]) -> DataFrame:
+    """Rows of ``table`` whose day is in ``days``, each once.  The days are
+    literals, so a partitioned table is scanned in their folders only."""
+    months: dict[tuple[int, int], list[int]] = {}
+    for year, month, day in days:
+        months.setdefault((year, month), []).append(day)
+    wanted = F.lit(False)
+    for (year, month), numbers in months.items():
+        wanted = wanted | ((F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(numbers))
+    return table.where(wanted).select(*SUMMARY_COLUMNS)
 
 
 def refresh_on_arrival(spark: SparkSession, events: DataFrame, table: str, out_folder: str,
-                       snapshot_path: str, label: str, register: str = "arrived") -> DataFrame:
+                       snapshot_path: str, label: str, register: str = "arrived",
+                       arrived_path: str | None = None) -> DataFrame | None:
     """Handle one set of arrival notifications against catalog table ``table``.
 
     ``register`` is 'arrived' to register just the partition folders of the
     arrived days (the day list of one set of notifications is small), or
-    'all' to recover every partition folder of the table.  Returns the
-    selected rows (as exported).  Raises on any failure, in which case the
-    snapshot is not touched.
+    'all' to recover every partition folder of the table.  With
+    ``arrived_path``, which keeps the days of every set handled so far, the
+    snapshot holds them all; the export holds the new ones.  Returns the
+    snapshot's rows, or None when no notification names a day.  Raises on any
+    failure, in which case the snapshot is not touched.
     """
     configure(spark)
-    # The distinct days named by one set of notifications: a short list,
-    # used both to register partitions and to select rows.
-    day_list = [tuple(r) for r in arrived_days(events).collect()]
+    days = arrived_days(events)
+    day_list = [tuple(r) for r in days.collect()]
+    if not day_list:
+        return None
     if register == "all":
         recover_partitions(spark, table)
     else:
         register_days(spark, table, day_list)
-    days = spark.createDataFrame(day_list, "year int, month int, day int")
-    selected = select_days(spark.table(table), days)
-    path = export_result(selected, out_folder, label)
-    exported = spark.read.schema(", ".join(
-        f"{c} {t}" for c, t in zip(SUMMARY_COLUMNS, ["string"] + ["double"] * 4 + ["int"] * 3)
-    )).option("header", "true").csv(path)
-    refresh_snapshot(exported, snapshot_path)
+    path = export_result(select_days(spark.table(table), day_list), out_folder, label)
+    if arrived_path:
+        spark.createDataFrame(day_list, DAYS).write.mode("overwrite").parquet(f"{arrived_path}/set={label}")
+        served = [tuple(r) for r in spark.read.parquet(arrived_path).select(*DATE_PARTS).distinct().collect()]
+        refresh_snapshot(select_days(spark.table(table), served), snapshot_path)
+    else:
+        exported = spark.read.schema(SUMMARY_SCHEMA).option("header", "true").csv(path)
+        refresh_snapshot(exported, snapshot_path)
     return spark.read.parquet(snapshot_path)
 
 
 def run_refresh_stream(spark: SparkSession, events: DataFrame, table: str, out_folder: str,
                        snapshot_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run ``refresh_on_arrival`` for each micro-batch of a notification stream."""
+    """Run ``refresh_on_arrival`` for each micro-batch of a notification stream;
+    the snapshot holds the days of all batches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        refresh_on_arrival(spark, batch, table, out_folder, snapshot_path, f"batch-{batch_id}")
+        refresh_on_arrival(spark, batch, table, out_folder, snapshot_path, f"batch-{batch_id}",
+                           arrived_path=checkpoint.rstrip("/") + "-days")
 
     return start(events.writeStream.foreachBatch(handle), checkpoint, trigger)

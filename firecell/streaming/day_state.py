@@ -6,8 +6,8 @@ each batch only touches the days its readings belong to.  In ``update`` mode
 the changed rows of each batch are appended to a change log keyed by batch
 number; the current summary is the latest row of each key.  State lives in
 the checkpoint, so a restart resumes where it stopped.  The state holds one
-entry per cell and day; ``state_horizon`` bounds it for feeds whose readings
-are never later than that.
+entry per cell and day and the key of every record, so that no late reading
+is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from firecell.operators.summary import summarize
 from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS
 from firecell.session import configure
 from firecell.sinks.parquet import by_day
-from firecell.streaming.common import DEFAULT_DEDUP_HORIZON, dedup_records, start
+from firecell.streaming.common import dedup_records, start
 
 KEY = ("region",) + DATE_PARTS
 
@@ -36,11 +36,11 @@ def _append_changes(path: str):
 
 
 def run_day_summary_stream(records: DataFrame, changes_path: str, checkpoint: str,
-                           trigger: dict | None = None, dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
+                           trigger: dict | None = None,
                            bounds: dict | None = None) -> StreamingQuery:
     """Start the running day summary over a normalised record stream."""
     configure(records.sparkSession)
-    judged = judge_stream_records(dedup_records(records, dedup_horizon), bounds)
+    judged = judge_stream_records(dedup_records(records), bounds)
     accepted = judged.filter(F.col("reason").isNull())
     summary = summarize(with_date_parts(with_region(with_ffwi(accepted))))
     writer = summary.writeStream.outputMode("update").foreachBatch(_append_changes(changes_path))

@@ -2,9 +2,7 @@
 
 Each micro-batch is judged once and cached, then feeds three sinks: the
 summary table (accepted readings, scored, keyed and dated), the quarantine
-table (rejected records with their reason) and a per-batch counts table.
-Counts are taken with ``observe`` while the writes run, so the batch is not
-read again to count it.  Writes are keyed by batch number, so a replayed
+table (rejected records with their reason) and a per-batch counts table.  Writes are keyed by batch number, so a replayed
 batch overwrites its own output instead of duplicating it.
 """
 
@@ -19,21 +17,23 @@ from firecell.operators.readings import with_date_parts, with_ffwi, with_region
 from firecell.operators.summary import summarize
 from firecell.session import configure
 from firecell.sinks.parquet import write_quarantine, write_summary
-from firecell.streaming.common import DEFAULT_DEDUP_HORIZON, dedup_records, start
+from firecell.streaming.common import SeenRecords, start
 
-COUNTS_SCHEMA = "batch_id bigint, accepted bigint, rejected bigint, rows_out bigint"
+COUNTS_SCHEMA = "batch_id bigint, records_in bigint, accepted bigint, rejected bigint, rows_out bigint"
 
 
 class SummaryBatchWriter:
     """``foreachBatch`` function: judge, summarise and write one micro-batch."""
 
     def __init__(self, output_path: str, quarantine_path: str | None = None,
-                 counts_path: str | None = None, source: str = "stream", bounds: dict | None = None):
+                 counts_path: str | None = None, source: str = "stream", bounds: dict | None = None,
+                 seen: SeenRecords | None = None):
         self.output_path = output_path
         self.quarantine_path = quarantine_path
         self.counts_path = counts_path
         self.source = source
         self.bounds = bounds
+        self.seen = seen
 
     def judge(self, batch: DataFrame) -> DataFrame:
         if self.source == "agent":
@@ -43,26 +43,22 @@ class SummaryBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
-        judged = self.judge(batch).persist()
+        records_in = batch.count()
+        if not records_in:
+            return
+        judged = self.judge(self.seen.fresh(batch, batch_id) if self.seen else batch).persist()
         try:
-            if judged.isEmpty():
-                return
-            seen = Observation(f"judged_{self.source}_{batch_id}")
+            got = judged.agg(F.count_if(F.col("reason").isNull()).alias("accepted"),
+                             F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
             written = Observation(f"written_{self.source}_{batch_id}")
-            observed = judged.observe(
-                seen,
-                F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
-                F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"))
-            accepted = observed.filter(F.col("reason").isNull())
+            accepted = judged.filter(F.col("reason").isNull())
             summary = summarize(with_date_parts(with_region(with_ffwi(accepted))))
             summary = summary.observe(written, F.count(F.lit(1)).alias("rows_out"))
             write_summary(summary, self.output_path, batch_id=batch_id)
             if self.quarantine_path:
                 write_quarantine(judged.filter(F.col("reason").isNotNull()), self.quarantine_path, batch_id)
             if self.counts_path:
-                got, out = seen.get, written.get
-                row = [(int(batch_id), int(got.get("accepted", 0)), int(got.get("rejected", 0)),
-                        int(out.get("rows_out", 0)))]
+                row = [(int(batch_id), records_in, got.accepted, got.rejected, int(written.get.get("rows_out", 0)))]
                 counts = spark.createDataFrame(row, COUNTS_SCHEMA)
                 (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(self.counts_path))
@@ -72,17 +68,18 @@ class SummaryBatchWriter:
 
 def run_summary_stream(records: DataFrame, output_path: str, checkpoint: str,
                        quarantine_path: str | None = None, counts_path: str | None = None,
-                       trigger: dict | None = None, dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
+                       trigger: dict | None = None,
                        bounds: dict | None = None) -> StreamingQuery:
     """Start the summary job on a normalised record stream (see ``read_stream``).
 
     Redelivered records are dropped across batches and restarts; the
-    checkpoint keeps the source position and the de-duplication state.
+    checkpoint keeps the source position, and the keys of all records taken
+    are stored beside it.
     """
     configure(records.sparkSession)
-    writer = SummaryBatchWriter(output_path, quarantine_path, counts_path, "stream", bounds)
-    stream = dedup_records(records, dedup_horizon)
-    return start(stream.writeStream.foreachBatch(writer), checkpoint, trigger)
+    writer = SummaryBatchWriter(output_path, quarantine_path, counts_path, "stream", bounds,
+                                SeenRecords(checkpoint.rstrip("/") + "-records"))
+    return start(records.writeStream.foreachBatch(writer), checkpoint, trigger)
 
 
 def run_agent_summary_stream(lines: DataFrame, output_path: str, checkpoint: str,
@@ -106,10 +103,3 @@ def read_summary_output(spark: SparkSession, output_path: str) -> DataFrame:
                      F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
                      F.col("day").cast("int").alias("day"))
 
-
-def batch_input_counts(query: StreamingQuery) -> list[tuple[int, int]]:
-    """(batch_id, rows read from the source) for the query's recent batches."""
-    out = {}
-    for p in query.recentProgress:
-        out[int(p["batchId"])] = int(p.get("numInputRows", 0) or 0)
-    return sorted(out.items())

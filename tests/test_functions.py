@@ -160,3 +160,12 @@ def test_record_rules(spark):
 def test_parse_integer_is_double(spark):
     df = spark.createDataFrame([('{"temperature": 60}',)], "data string")
     assert parse_readings(df).first().temperature == 60.0
+
+
+def test_exactly_one_json_object(spark):
+    # Deliberately broken texts, made up for this test.
+    from firecell.functions.json_text import is_object_text, with_members
+    cases = {'{"a": 1}': True, ' {"a": {"b": 1, "b": 2}} ': True, '{"a": 1}{"a": 2}': False, '{"a": 1} junk}': False,
+             '{"a": +Infinity}': False, '{"a": "} +Infinity {"}': True, '{"a": 1},{"a": 2}': False, '{"a": -Infinity}': True}
+    rows = with_members(spark.createDataFrame([(t,) for t in cases], "t string"), F.col("t"), ("a",), "_m_")
+    assert {r.t: r.ok for r in rows.select("t", is_object_text(F.col("t"), F.col("_m__corrupt")).alias("ok")).collect()} == cases

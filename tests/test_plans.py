@@ -2,6 +2,7 @@
 
 import os
 
+from firecell.operators.summary import summarize
 from firecell.plans import readings, reports, summaries
 
 
@@ -12,7 +13,7 @@ def _plan(df) -> str:
 
 def test_daily_summary_plan(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
-    df = summaries.region_day_summary(spark, data_dir)
+    df = summarize(summaries.scored_readings(spark, data_dir))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
     schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]

@@ -11,15 +11,16 @@ from firecell.plans import summaries
 from firecell.sources.stream import table_stream
 from firecell.streaming.archive_job import run_raw_archive
 from firecell.streaming.day_state import current_day_summary, run_day_summary_stream
-from firecell.streaming.summary_job import (SummaryBatchWriter, batch_input_counts, read_summary_output,
-                                            run_agent_summary_stream, run_summary_stream)
+from firecell.streaming.summary_job import (SummaryBatchWriter, read_summary_output, run_agent_summary_stream,
+                                            run_summary_stream)
 from tests import brute
 
 UNTIL_READ = {"availableNow": True}
 
 
 def _split(src_dir, name, dest_dir, parts, order_col):
-    """Write table ``name`` as ``parts`` files in a folder, in ``order_col`` order."""
+    """Write table ``name`` as ``parts`` files in a folder, ordered by ``order_col``
+    (a column, or a list of columns with their directions)."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by(order_col)
     folder = os.path.join(dest_dir, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
@@ -69,10 +70,9 @@ def test_summary_stream_batches_and_counts(spark, small_dir, scratch, split_stre
     assert sum(c.accepted for c in counts) == sum(1 for v in verdicts.values() if v is None)
     assert sum(c.rejected for c in counts) == sum(1 for v in verdicts.values() if v is not None)
     assert sum(c.rows_out for c in counts) == rows.count()
-    inputs = dict(batch_input_counts(q))
-    assert sum(inputs.values()) == pq.read_metadata(os.path.join(small_dir, "sensor_stream.parquet")).num_rows
+    assert sum(c.records_in for c in counts) == pq.read_metadata(os.path.join(small_dir, "sensor_stream.parquet")).num_rows
     for c in counts:
-        assert c.accepted + c.rejected <= inputs[c.batch_id]
+        assert c.accepted + c.rejected <= c.records_in
     quarantined = spark.read.parquet(os.path.join(scratch, "q")).filter(F.col("source") == "stream")
     assert quarantined.count() == sum(1 for v in verdicts.values() if v is not None)
 
@@ -196,10 +196,58 @@ def test_refresh_stream_serves_arrived_days(spark, data_root, scratch):
     _run(run_refresh_stream(spark, events, name, scratch, snapshot, os.path.join(scratch, "ck"), UNTIL_READ))
     exports = [d for d in os.listdir(os.path.join(scratch, "query-results")) if d.startswith("batch-")]
     assert len(exports) == 2
-    # The snapshot holds what the last batch selected: rows of the days its arrivals named.
-    last = spark.read.parquet(os.path.join(scratch, "in", "arrival_events.parquet", "part-0001.parquet"))
-    days = {tuple(r) for r in arrived_days(last).collect()}
+    # The snapshot holds the days of both batches.
+    days = {tuple(r) for r in arrived_days(spark.read.parquet(os.path.join(data_dir, "arrival_events.parquet"))).collect()}
     summary = spark.read.parquet(os.path.join(data_dir, "weather_summary.parquet")).collect()
     want = sorted((tuple(r) for r in summary if (r.year, r.month, r.day) in days), key=repr)
     got = sorted((tuple(r) for r in spark.read.parquet(snapshot).collect()), key=repr)
     assert got == want and got
+
+
+@pytest.mark.parametrize("order", [[("shard_id", "ascending")], [("arrival_ts", "descending")]])
+def test_every_record_counts_once_in_any_order(spark, small_dir, scratch, order):
+    _split(small_dir, "sensor_stream", os.path.join(scratch, "in"), 3, order)
+    verdicts = _distinct_verdicts(small_dir)
+
+    def records():
+        return table_stream(spark, os.path.join(scratch, "in"), "sensor_stream", max_files_per_trigger=1)
+
+    for run in range(2):
+        _run(run_summary_stream(records(), os.path.join(scratch, "out"), os.path.join(scratch, "ck"),
+                                counts_path=os.path.join(scratch, "counts"), trigger=UNTIL_READ))
+    counts = spark.read.parquet(os.path.join(scratch, "counts")).collect()
+    assert sum(c.accepted + c.rejected for c in counts) == len(verdicts)
+    _run(run_raw_archive(records(), os.path.join(scratch, "archive"), os.path.join(scratch, "ck2"), trigger=UNTIL_READ))
+    assert spark.read.parquet(os.path.join(scratch, "archive")).count() == len(verdicts)
+
+
+def test_records_without_keys_are_all_distinct(spark, scratch):
+    from firecell.streaming.common import SeenRecords
+    rows = spark.createDataFrame([(None, None, None, None, "{}")] * 5, "shard_id string, sequence_number string, "
+                                 "partition_key string, arrival_ts timestamp, data string")
+    assert SeenRecords(os.path.join(scratch, "seen")).fresh(rows, 0).count() == 5
+
+
+def test_job_table_is_served_through_the_catalog(spark, small_dir, scratch):
+    from firecell.sinks.catalog import define_summary_table, register_days
+    from firecell.sinks.parquet import remove_repeated_rows
+    out = os.path.join(scratch, "out")
+    _run(run_summary_stream(table_stream(spark, small_dir, "sensor_stream"), out, os.path.join(scratch, "ck"),
+                            trigger=UNTIL_READ))
+    written = read_summary_output(spark, out)
+    name = "job_table_" + os.path.basename(scratch).replace("-", "_")
+    define_summary_table(spark, name, out, per_batch=True)
+    days = [tuple(r) for r in written.select("year", "month", "day").distinct().collect()]
+    assert register_days(spark, name, days) == len(days)
+    assert spark.table(name).count() == written.count() > 0
+    assert remove_repeated_rows(spark, out, os.path.join(scratch, "staging")) == []
+
+
+def test_command_reads_a_file_source(spark, small_dir, scratch):
+    from firecell.__main__ import main
+    _split(small_dir, "sensor_stream", os.path.join(scratch, "in"), 2, "arrival_ts")
+    out = os.path.join(scratch, "out")
+    main([out, "--format", "parquet", "--path", os.path.join(scratch, "in", "sensor_stream.parquet"), "--once",
+          "--schema", "sequence_number string, shard_id string, partition_key string, arrival_ts timestamp, data string",
+          "--checkpoint", os.path.join(scratch, "ck")])
+    assert read_summary_output(spark, out).select("batch_id").distinct().count() >= 1

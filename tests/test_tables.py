@@ -160,8 +160,8 @@ def test_register_days_adds_only_existing_named_days(spark, data_root, scratch):
     define_summary_table(spark, "summary_days_under_test", path)
     try:
         named = [(2024, 7, 15), (2024, 13, 12), (2024, 7, 15)]
-        assert register_days(spark, "summary_days_under_test", named) == 2
-        assert register_days(spark, "summary_days_under_test", named) == 2
+        assert register_days(spark, "summary_days_under_test", named) == 1
+        assert register_days(spark, "summary_days_under_test", named) == 1
         assert spark.sql("SHOW PARTITIONS summary_days_under_test").count() == 1
         assert spark.table("summary_days_under_test").count() == \
             rows.filter("year = 2024 and month = 7 and day = 15").count()
