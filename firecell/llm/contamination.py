@@ -109,16 +109,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, lea
     """Find benchmark items inside documents.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
-    ``benchmark``.  Words are compared with A-Z in lower case, in shingles of
+    ``benchmark``.  Words end at any white space and are compared with A-Z in lower case, in shingles of
     ``size`` words (an item with fewer words is one shingle).  Null and empty
     texts match nothing.  Returns one row per document and item found:
     ``doc_id``, ``item_id``, ``first_word`` and ``n_words`` of the best
     window, and its ``similarity`` (``least`` or more).
     """
     spark = prepare(docs.sparkSession)
-    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    # Copies often carry other white space, such as no-break spaces.
+    text = F.regexp_replace("text", r"[\p{Z}\x{85}]", " ").alias("text")
+    items = benchmark.select("item_id", text).where("item_id IS NOT NULL AND text IS NOT NULL")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text)
 
     def search(part: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()

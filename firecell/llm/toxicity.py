@@ -12,17 +12,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firecell.llm.session import prepare
-from firecell.llm.words import mix, pieces, sequences, signed, words_of
+from firecell.llm.words import pieces, words_of
 
 FEATURE_BITS = 20
 FOLDS = 3
 STEPS = 40
 # A feature needs this many training documents to get a weight.
 LEAST_DOCUMENTS = 4
+# Standard deviations by which a word's share of positive texts must differ.
+LEAST_DEVIATIONS = 4
 
 
 def text_features(text: pa.Array) -> Iterator[np.ndarray]:
@@ -33,6 +35,11 @@ def text_features(text: pa.Array) -> Iterator[np.ndarray]:
         yield np.unique(hashed[a:b])
 
 
+def _plain(text: Column | str) -> Column:
+    """The text with ASCII punctuation as white space, so that words match wherever they stand."""
+    return F.regexp_replace(text, r"[!-/:-@\[-`{-~]+", " ").alias("text")
+
+
 @dataclass
 class Linear:
     """A logistic model: weights of the hashed words, of earlier probabilities, and a constant."""
@@ -55,11 +62,14 @@ def _fit(rows: np.ndarray, columns: np.ndarray, earlier: np.ndarray, truth: np.n
     rows, columns = rows[frequent], columns[frequent]
     kept, columns = np.unique(columns, return_inverse=True)
     share = np.clip(truth[use].mean() if use.any() else 0.0, 1e-3, 1 - 1e-3)
-    # Start from the evidence each word gives by itself, with a strong pull to none.
+    # Only words whose share of positive texts is no accident get a weight;
+    # else the many others would add up in long texts.
     positive = np.bincount(columns, truth[rows], len(kept))
     both = np.bincount(columns, minlength=len(kept))
+    telling = np.abs(positive - both * share) >= LEAST_DEVIATIONS * np.sqrt(both * share * (1 - share))
+    rows, columns = rows[telling[columns]], (np.cumsum(telling) - 1)[columns[telling[columns]]]
+    kept, positive, both = kept[telling], positive[telling], both[telling]
     weights = np.log((positive + 4 * share) / (both - positive + 4 * (1 - share))) - np.log(share / (1 - share))
-    weights[np.abs(weights) < 1] = 0
     model = Linear(np.zeros(size, np.float32), np.zeros(earlier.shape[1]), float(np.log(share / (1 - share))))
     scale = 0.5 / np.sqrt(both + 1)
     for _ in range(STEPS):
@@ -80,7 +90,7 @@ def train_chain(labelled: DataFrame, categories: list[str], most_rows: int = 10_
     rows with a null category are left out.
     """
     prepare(labelled.sparkSession)
-    labelled = labelled.select("doc_id", "text", *categories).dropna(subset=categories)
+    labelled = labelled.select("doc_id", _plain("text"), *categories).dropna(subset=categories)
     share = min(1.0, most_rows / max(1, labelled.drop("text").count()))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
@@ -128,5 +138,5 @@ def score_toxicity(docs: DataFrame, chain: list[Linear], categories: list[str])
                 earlier = np.column_stack([earlier, model.chance(sums, earlier)])
             yield pa.record_batch([piece.column("doc_id"), *map(pa.array, earlier.T)], names=["doc_id", *categories])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _plain("text")).mapInArrow(
         score, ", ".join(["doc_id bigint", *(f"`{c}` double" for c in categories)]))
