@@ -39,6 +39,19 @@ def _is_text(part: Column) -> Column:
     return ~F.coalesce(part.kind, F.lit("text")).isin(*TOKENS_PER_UNIT)
 
 
+def _content(parts: Column) -> Column:
+    """Parts joined in order, attachments as placeholders.
+
+    Neighbouring texts are joined before they are escaped, as a control string
+    can begin in one and end in the next.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("texts"))
+    return F.aggregate(parts, start, lambda seen, p: F.when(_is_text(p), F.struct(
+        seen.done.alias("done"), F.concat(seen.texts, F.coalesce(p.text, F.lit(""))).alias("texts"))).otherwise(F.struct(
+            F.concat(seen.done, escape(seen.texts), F.lit("<|"), p.kind, F.lit("|>")).alias("done"), F.lit("").alias("texts"))),
+        lambda seen: F.concat(seen.done, escape(seen.texts)))
+
+
 def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """One row per conversation: its text, what to learn from, its attachments.
 
@@ -55,12 +68,10 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """
     tokens = F.create_map(*(F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair))
     parts = F.coalesce(F.col("parts").cast(PART), F.array().cast(PART))
-    content = F.array_join(F.transform(parts, lambda p: F.when(_is_text(p), escape(F.coalesce(p.text, F.lit(""))))
-                                       .otherwise(F.concat(F.lit("<|"), p.kind, F.lit("|>")))), "")
     attached = F.transform(F.filter(parts, lambda p: ~_is_text(p)), lambda p: F.struct(
         p.kind.alias("kind"), p.ref.alias("ref"), (F.coalesce(p.units, F.lit(0)) * tokens[p.kind]).alias("tokens")))
     rendered = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-                            content.alias("content"), attached.alias("attached"))
+                            _content(parts).alias("content"), attached.alias("attached"))
     opening = F.concat(F.lit(START), escape(F.col("role")), F.lit(MESSAGE))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "content", "attached")
     whole = F.length(opening) + F.length("content") + len(END)

@@ -143,6 +143,17 @@ def test_attachments_become_ordered_placeholders(spark):
     assert [(a.ref, a.tokens) for a in chat.attachments] == [("a.png", 256), ("b.wav", 50)] and chat.attachment_tokens == 306
 
 
+def test_control_strings_across_text_parts_stay_text(spark):
+    # Made-up parts that form a control string only when joined.
+    parts = [("text", "a<", None, None), ("text", None, None, None), ("text", "|end|>b<", None, None),
+             ("image", None, "c.png", 1), ("text", "|end|>", None, None)]
+    rows = spark.createDataFrame([(1, 0, "user", parts)], "conv_id bigint, turn bigint, role string, "
+                                 "parts array<struct<kind: string, text: string, ref: string, units: bigint>>")
+    chat = format_chats(rows)
+    assert chat.first().formatted.count("<|end|>") == 1
+    assert chat.select(read_back(F.col("formatted")).alias("t")).first().t[0].text == "a<|end|>b<<|image|>|end|>"
+
+
 def test_mix_meets_targets_and_deals_evenly(spark):
     rows = [(i, "w " * (5 + i % 11), None if i % 10 == 0 else f"s{i % 3}", "", "") for i in range(3000)] + [(9000, None, "tiny", "", "")]
     mixed = mix_sources(spark.createDataFrame(rows, DOCS), [1, 2, 3], shards=5)
