@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firecell.schemas import AGENT_LINE_SCHEMA
+from firecell.session import shared_dir
+
 # Connector column spellings for each normalised column, first match wins.
 _ALIASES = {
     "shard_id": ("shard_id", "shardId", "partition"),
@@ -97,22 +100,60 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     return exploded.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
 
 
+def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its file, the file's listed size, and the block it was read in."""
+    return spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"))
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's 1-based number in its file, and the lines and bytes of the file.
+
+    A block's lines have consecutive ids, so only one row per block is needed
+    to number them, and blocks of a long file are handled side by side.
+    """
+    blocks = lines.groupBy("file_name", "_block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"), F.sum(F.octet_length("line") + 1).alias("_b"))
+    whole = Window.partitionBy("file_name")
+    before = F.sum("_n").over(whole.orderBy("_block")) - F.col("_n")
+    blocks = blocks.select("file_name", "_block", (before - F.col("_first") + 1).alias("_shift"),
+                           F.sum("_n").over(whole).alias("_lines"), F.sum("_b").over(whole).alias("_bytes"))
+    return lines.join(blocks, ["file_name", "_block"]).withColumn("line_no", F.col("_id") + F.col("_shift"))
+
+
 def read_agent_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Collector log files as ``(file_name, line_no, line)``, one row per line.
 
-    Each file is read whole (files are per gateway and day) so lines keep
-    their 1-based numbers; a carriage return before a line break stays in
-    the line, as the envelope parser ignores white space around it.
+    Lines keep their 1-based numbers; a carriage return before a line break
+    stays in the line, as the envelope parser ignores white space around it.
     """
-    files = spark.read.text(folder, wholetext=True).select(
-        F.input_file_name().alias("_file"), "value")
-    return _numbered_lines(files)
+    return _number_lines(_log_lines(spark, folder)).select("file_name", "line_no", "line")
+
+
+def take_new_log_lines(spark: SparkSession, folder: str, taken: str) -> None:
+    """Append to the table ``taken`` the log lines that it does not hold yet.
+
+    Run it again whenever the logs may have grown: each line is taken once,
+    also after a run that stopped midway.  A last line without a line break is
+    still being written and waits for a later run.  The table can be read as a
+    stream, which sees the new lines as new files.
+    """
+    shared_dir(spark)
+    # The logs may grow while they are read, so all steps use one reading.
+    lines = _number_lines(_log_lines(spark, folder).checkpoint())
+    ended = lines.where("line_no < _lines OR _bytes <= _size").select("file_name", "line_no", "line")
+    spark.createDataFrame([], AGENT_LINE_SCHEMA).write.mode("ignore").parquet(taken)
+    known = spark.read.schema(AGENT_LINE_SCHEMA).parquet(taken).select("file_name", "line_no")
+    ended.join(known, ["file_name", "line_no"], "left_anti").write.mode("append").parquet(taken)
 
 
 def stream_agent_log_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream collector log files as they are written, one row per line.
+    """Stream collector log files that are complete when they land, one row per line.
 
-    The file source reads each new file once, across restarts.
+    The file source reads each new file once, across restarts; for files that
+    still grow, stream the table of ``take_new_log_lines``.
     """
     reader = spark.readStream
     if max_files_per_trigger:

@@ -19,20 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the
-    cluster's parallelism) when the input has fewer splits than that.
-
-    A table written as a few large row groups scans in a few tasks; the JSON
-    parse that follows is CPU-bound, so spreading the rows first lets every
-    core parse.  Inputs that already have enough splits are left alone, so a
-    large table pays no extra shuffle.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread the rows of an input with very few splits over all cores.
+
+    A table written as a few large row groups scans in a few tasks, while the
+    JSON parse that follows could use every core.  The shuffle is only worth
+    it where most cores would stand idle, so an input with splits for a
+    quarter of them is read as it is.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the underlying splits (remote
-        # clients) keep the input as it is.
-        return df
-    return df if splits >= target else df.repartition(target)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if 4 * df.rdd.getNumPartitions() > cores else df.repartition(cores)

@@ -10,7 +10,8 @@ from firecell.operators.envelopes import envelope_line, to_envelopes, unwrap_env
 from firecell.operators.readings import filter_valid, parse_readings
 from firecell.operators.summary import exact_lower_medians, summarize
 from firecell.operators.transform import decode_records, encode_records, flatten_records, transform_records
-from firecell.sources.stream import read_agent_log_files, stream_agent_log_files
+from firecell.schemas import AGENT_LINE_SCHEMA
+from firecell.sources.stream import read_agent_log_files, stream_agent_log_files, take_new_log_lines
 
 
 def test_agent_log_files_keep_line_numbers(spark, scratch):
@@ -30,6 +31,43 @@ def test_agent_log_files_keep_line_numbers(spark, scratch):
     assert streamed.isStreaming and streamed.columns == ["file_name", "line_no", "line"]
 
 
+def test_growing_logs_are_taken_once(spark, scratch):
+    folder, taken = os.path.join(scratch, "logs"), os.path.join(scratch, "taken")
+    os.makedirs(folder)
+
+    def stream_on():
+        lines = spark.readStream.schema(AGENT_LINE_SCHEMA).parquet(taken)
+        lines.writeStream.option("checkpointLocation", scratch + "/progress").trigger(availableNow=True).start(
+            scratch + "/out", format="parquet").awaitTermination()
+        rows = spark.read.parquet(scratch + "/out").collect()
+        return sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in rows)
+
+    seen = []
+    # Made-up log texts; the last line of the first is cut off, then completed.
+    for more, expected in [(("one\n\ntw", "x\r\n"), [("a.log", 1, "one"), ("a.log", 2, ""), ("b.log", 1, "x\r")]),
+                           (("o\nthree\n", ""), [("a.log", 3, "two"), ("a.log", 4, "three")]), (("", ""), []),
+                           (("", "y\n"), [("b.log", 2, "y")])]:
+        for name, text in zip(("a.log", "b.log"), more):
+            with open(os.path.join(folder, name), "a", newline="") as log:
+                log.write(text)
+        seen = sorted(seen + expected)
+        take_new_log_lines(spark, folder, taken)
+        assert stream_on() == seen
+
+
+def test_long_logs_are_numbered_across_blocks(spark, scratch):
+    for name, n in (("a.log", 3000), ("b.log", 10)):
+        with open(os.path.join(scratch, name), "w") as log:
+            log.writelines(f"{name} {i}\n" for i in range(1, n + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = read_agent_log_files(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 3010 and all(r.line == f"{os.path.basename(r.file_name)} {r.line_no}" for r in rows)
+
+
 def test_envelopes_round_trip(spark):
     readings = spark.createDataFrame(
         [("2024-06-01T00:00:00", 45.61, -77.58, 65.0, 40.0, 25.0), ("2024-06-01 01:00:00Z", None, 1.0, 1.0, 2.0, 3.0)],
