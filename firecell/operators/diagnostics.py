@@ -83,6 +83,34 @@ def sensor_day_activity(readings: DataFrame) -> DataFrame:
                       "readings", "first_ts", "last_ts")
 
 
+def sensor_bias(readings: DataFrame) -> DataFrame:
+    """How far each sensor reads from the others in its grid cell, on average.
+
+    A reading is compared with the mean of all readings that other sensors
+    (exact coordinates) sent for the same cell and UTC hour.  Readings are
+    added up per sensor and hour first, so a flooding sensor is one row an
+    hour when the cells' totals are joined back.  ``compared`` counts the readings
+    that had such company; without any, the biases are null.
+    """
+    def finite(c):
+        return F.abs(F.col(c)) < F.lit(float("inf"))
+
+    names = {"temperature": "temperature_bias", "humidity": "humidity_bias", "windSpeed": "wind_bias"}
+    hours = (readings.where(finite("latitude") & finite("longitude"))
+             .groupBy("latitude", "longitude", F.date_trunc("hour", "ts").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(c) for c in names))
+             .withColumn("region", region_key("latitude", "longitude")))
+    cells = hours.groupBy("region", "hour").agg(
+        F.sum("n").alias("cell_n"), *(F.sum(c).alias(f"cell_{c}") for c in names))
+    others = F.col("cell_n") - F.col("n")
+    # Null where the sensor was alone.
+    apart = {c: F.col(c) - F.col("n") * F.try_divide(F.col(f"cell_{c}") - F.col(c), others) for c in names}
+    compared = F.sum(F.when(others > 0, F.col("n")).otherwise(0))
+    return (hours.join(cells, ["region", "hour"]).groupBy("latitude", "longitude", "region")
+            .agg(F.sum("n").alias("readings"), compared.alias("compared"),
+                 *(F.try_divide(F.sum(apart[c]), compared).alias(name) for c, name in names.items())))
+
+
 def late_arrival_partitions(readings: DataFrame) -> DataFrame:
     """Reading days that received readings after the day ended (UTC arrival date later)."""
     late = readings.filter(utc_date("arrival_ts") > utc_date("ts"))

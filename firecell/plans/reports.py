@@ -71,6 +71,12 @@ def sensor_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.sensor_gaps(valid_reading_rows(spark, data_dir))
 
 
+def sensor_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: mean differences from other sensors in the same grid cell and
+    hour, to find sensors that read wrongly yet plausibly."""
+    return diagnostics.sensor_bias(valid_reading_rows(spark, data_dir))
+
+
 def late_arrival_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading days that received readings after they ended, with counts and delays."""
     return diagnostics.late_arrival_partitions(with_date_parts(valid_reading_rows(spark, data_dir)))

@@ -1,11 +1,17 @@
 """Operators used by the jobs, on rows the tests build."""
 
 import json
+import math
 import os
+import random
+from collections import defaultdict
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from firecell.operators.diagnostics import preview, with_counts
+from firecell.functions.region import region_key
+from firecell.operators.diagnostics import preview, sensor_bias, with_counts
 from firecell.operators.envelopes import envelope_line, to_envelopes, unwrap_envelopes
 from firecell.operators.readings import filter_valid, parse_readings
 from firecell.operators.summary import exact_lower_medians, summarize
@@ -127,3 +133,30 @@ def test_encode_records_keeps_one_output_per_input(spark):
     assert out.records[1].data == "%%%"
     decoded = json.loads(base64.b64decode(out.records[0].data))
     assert decoded["x"] == "y" and abs(decoded["ffwi"] - 17.321785) < 1e-6
+
+
+def test_sensor_bias_against_every_pair_of_readings(spark):
+    rng = random.Random(5)
+    sensors = [(45.61, -77.58), (45.62, -77.58), (45.6, -77.6), (10.01, 20.01), (None, 1.0), (float("nan"), 1.0)]
+    made = [(*rng.choice(sensors), datetime(2024, 6, 1, rng.randrange(6), rng.randrange(60)),
+             rng.uniform(0, 80), rng.uniform(0, 100), rng.uniform(0, 50)) for _ in range(80)]
+    readings = spark.createDataFrame(made + made[:5], "latitude double, longitude double, ts timestamp, "
+                                                      "temperature double, humidity double, windSpeed double")
+    rows = [tuple(r) for r in readings.select("latitude", "longitude", F.date_trunc("hour", "ts"),
+                                              region_key("latitude", "longitude"), "temperature", "humidity", "windSpeed").collect()]
+    rows = [r for r in rows if all(x is not None and math.isfinite(x) for x in r[:2])]
+    cells, expected = defaultdict(list), defaultdict(lambda: [0, []])
+    for r in rows:
+        cells[r[3], r[2]].append(r)
+    for r in rows:
+        others = [o for o in cells[r[3], r[2]] if o[:2] != r[:2]]
+        expected[r[:2]][0] += 1
+        if others:
+            expected[r[:2]][1].append([r[i] - sum(o[i] for o in others) / len(others) for i in (4, 5, 6)])
+    got = sensor_bias(readings).collect()
+    assert len(got) == len(expected) and any(r.compared for r in got)
+    for r in got:
+        readings, apart = expected[r.latitude, r.longitude]
+        assert (r.readings, r.compared) == (readings, len(apart))
+        means = [sum(x) / len(apart) for x in zip(*apart)] if apart else [None] * 3
+        assert [r.temperature_bias, r.humidity_bias, r.wind_bias] == (pytest.approx(means, abs=1e-6) if apart else means)
