@@ -26,18 +26,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest document of each group of near-duplicates."""
+    """Keep the smallest document of each group of near-duplicates.
+
+    Of rows that share both ``doc_id`` and text, one stays.  Rows without a
+    ``doc_id`` cannot be told apart and all stay.
+    """
     copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus, and drop documents of nothing else."""
-    cut = cut_repeated_passages(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("changed_id"), F.col("text").alias("new_text"), (F.col("n_removed") == F.col("n_words")).alias("emptied"))
-    joined = docs.join(cut, docs.doc_id == cut.changed_id, "left").where("emptied IS NOT TRUE")
-    new = {"text": F.coalesce("new_text", "text"), "n_chars": F.coalesce(F.length("new_text").cast("bigint"), "n_chars")}
-    return joined.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others")
+    cut = cut_repeated_passages(docs.select("doc_id", "text", others), carry="others")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("others.n_chars"))
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": n_chars}
+    return cut.where("n_removed = 0 OR n_removed < n_words").select(
+        *(own.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +60,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents into training shards by source weight.
 
     One row per copy taken: the document with ``shard`` and ``place``; a shard
-    sorted by ``place`` is in random order.
+    sorted by ``place`` is in random order.  Rows that share ``doc_id`` and
+    source, or have no ``doc_id``, are taken together.
     """
-    rows = shard_rows(mix_sources(docs, MIX_WEIGHTS)).select("doc_id", "shard", "place")
-    return docs.join(rows, "doc_id")
+    taken = shard_rows(mix_sources(docs, MIX_WEIGHTS)).select(
+        F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_from"), "shard", "place").distinct()
+    same = docs.doc_id.eqNullSafe(taken.taken_id) & docs.source.eqNullSafe(taken.taken_from)
+    return docs.join(taken, same).select(*(docs[c] for c in docs.columns), taken.shard, taken.place)
 
 
 STAGES = [

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firecell.llm.session import prepare
 from firecell.llm.words import Words, lists_of, pieces, sequences, signed, words_of
@@ -114,8 +115,10 @@ def _unsigned(values: pa.Array | None) -> np.ndarray:
     return np.zeros(0, np.uint64) if values is None else values.to_numpy(zero_copy_only=False).view(np.uint64)
 
 
-def _cut(docs: DataFrame, window: int) -> DataFrame:
+def _cut(docs: DataFrame, window: int, carried: list[str]) -> DataFrame:
     """Drop the words of later occurrences from each text."""
+    schema = StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, text string")
+    schema = StructType([*schema, *(docs.schema[c] for c in carried)])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -142,9 +145,9 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
             for row, text in enumerate(piece.column("text")):
                 texts.append(_without(words, row, removed) if counts[row] else text.as_py())
             yield pa.record_batch([piece.column("doc_id"), pa.array(np.diff(words.first)), pa.array(counts),
-                                   pa.array(texts, pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
+                                   pa.array(texts, pa.string()), *map(piece.column, carried)], names=schema.names)
 
-    return docs.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    return docs.mapInArrow(cut, schema)
 
 
 def _without(words: Words, row: int, removed: np.ndarray) -> str:
@@ -158,13 +161,15 @@ def _without(words: Words, row: int, removed: np.ndarray) -> str:
     return b"".join(out).decode("utf-8")
 
 
-def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, window: int = 20, carry: str | None = None) -> DataFrame:
     """Remove every passage of ``window`` or more words that occurs earlier.
 
-    Reads ``doc_id`` (bigint) and ``text``; other columns are ignored.  Words
-    are compared unchanged.  Returns ``doc_id``, ``n_words``, ``n_removed``
-    and ``text`` without the removed words (white space around kept words
-    stays; an untouched text stays as it is, null included).  Rows without a
+    Reads ``doc_id`` (bigint) and ``text``; ``carry`` may name one more column
+    (a struct of several, say) to hand through, and the others are ignored.
+    Words are compared unchanged.  Returns a row per input row: ``doc_id``,
+    ``n_words``, ``n_removed``, ``text`` without the removed words (white space
+    around kept words stays; an untouched text stays as it is, null included)
+    and the carried column.  Rows without a
     ``doc_id`` are returned unchanged.  Rows that share a ``doc_id`` count as
     one document, so passages they have in common stay.
 
@@ -175,8 +180,9 @@ def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     aggregated before it is shuffled.
     """
     prepare(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    cells = _cell_rows(docs.where("doc_id IS NOT NULL"), window)
+    carried = [carry] if carry else []
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *carried)
+    cells = _cell_rows(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), window)
     keyed = cells.select("doc_id", F.explode(F.concat(
         F.transform("cells", lambda c: F.struct(c.alias("key"), F.lit(False).alias("is_text"))),
         F.when(F.col("whole").isNotNull(), F.array(F.struct(F.col("whole").alias("key"), F.lit(True).alias("is_text"))))
@@ -188,4 +194,4 @@ def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     known = docs.join(answers, "doc_id", "left")
     earliest = (_suspects(known, window).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
                 .groupBy("doc_id").agg(F.collect_list("hash").alias("earliest")))
-    return _cut(known.join(earliest, "doc_id", "left"), window)
+    return _cut(known.join(earliest, "doc_id", "left"), window, carried)
