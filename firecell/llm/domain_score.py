@@ -1,128 +1,139 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both models are interpolated bigram models over one vocabulary, counted over
-the whole corpus.  A document that the target model predicts better than the
-background model does has a negative difference.
+Both models are interpolated bigram models with exact counts of every word and
+word pair of the corpus.  A document that the target model predicts better than
+the background model does has a negative difference.
+
+The counts are never in one place.  Documents are dealt into chunks; each chunk
+sends its distinct words and pairs, ordered by hash and cut into ranges, and
+gets back their counts over the whole corpus in the same order.  A word or pair
+is sent once per chunk, however common it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firecell.llm.session import prepare
-from firecell.llm.words import Words, pieces, sequences, signed, words_of
+from firecell.llm.words import Words, sequences, words_of
 
-# A word belongs to the vocabulary if it makes up at least this share of all
-# words, so the vocabulary has at most 1 / LEAST_SHARE words at any corpus size.
-LEAST_SHARE = 5e-6
-PAIR_BITS = 18
 PAIR_WEIGHT = 0.5
-
-
-def _pairs(words: Words) -> np.ndarray:
-    """Bucket of each word with its predecessor; the first word of a text has -1."""
-    found = np.full(len(words.hashes), -1, dtype=np.int64)
-    found[1:] = (sequences(words.hashes, 2) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-    found[words.first[:-1][np.diff(words.first) > 0]] = -1
-    return found
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    counts = np.concatenate([c for _, c in parts])
-    return keys, np.column_stack([np.bincount(at, counts[:, i], len(keys)) for i in (0, 1)]).astype(np.int64)
-
-
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Words and hashed word pairs of the whole corpus with their counts.
-
-    ``docs`` has ``text`` and a boolean ``in_target``.  Returns ``is_pair``,
-    ``key``, ``target`` and ``background``; the background is every document.
-    """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, pairs = [], np.zeros((1 << PAIR_BITS, 2), dtype=np.int64)
-        for piece in pieces(batches):
-            words = words_of(piece.column("text"), lower=True)
-            wanted = piece.column("in_target").fill_null(False).to_numpy(zero_copy_only=False).astype(np.int64)
-            mine = np.repeat(wanted, np.diff(words.first))
-            parts.append((words.hashes, np.column_stack([mine, np.ones_like(mine)])))
-            found = _pairs(words)
-            inside = found >= 0
-            pairs[:, 0] += np.bincount(found[inside], mine[inside], len(pairs)).astype(np.int64)
-            pairs[:, 1] += np.bincount(found[inside], minlength=len(pairs))
-            parts = [_merged(parts)] if len(parts) > 4 else parts
-        if parts:
-            keys, counts = _merged(parts)
-            filled = np.flatnonzero(pairs[:, 1])
-            for is_pair, key, n in ((False, signed(keys), counts), (True, filled, pairs[filled])):
-                yield pa.record_batch([pa.array(np.full(len(key), is_pair)), pa.array(key, pa.int64()),
-                                       pa.array(n[:, 0]), pa.array(n[:, 1])],
-                                      names=["is_pair", "key", "target", "background"])
-
-    each = docs.select("text", "in_target").mapInArrow(count, "is_pair boolean, key bigint, target bigint, background bigint")
-    return each.groupBy("is_pair", "key").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _models(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary, word log-weights and pair table of both models, bounded in size."""
-    counts = count_ngrams(docs).persist()
-    total = counts.where("NOT is_pair").agg(F.sum("target"), F.sum("background")).first()
-    totals = np.array([total[0] or 0, total[1] or 0], dtype=np.float64)
-    known = counts.where(F.col("is_pair") | (F.col("background") >= LEAST_SHARE * totals[1])).toArrow()
-    counts.unpersist()
-    is_pair = known["is_pair"].to_numpy()
-    key, n = known["key"].to_numpy(), np.column_stack([known[c].to_numpy() for c in ("target", "background")])
-    order = np.argsort(key[~is_pair].view(np.uint64))
-    vocabulary, words = key[~is_pair].view(np.uint64)[order], n[~is_pair][order].astype(np.float64)
-    pairs = np.zeros((1 << PAIR_BITS, 2))
-    pairs[key[is_pair]] = n[is_pair]
-    # The last row stands for every word outside the vocabulary.
-    words = np.vstack([words, np.maximum(totals - words.sum(axis=0), 0)])
+# Text in one chunk, about.
+CHUNK_BYTES = 8 << 20
+# Hash ranges are halved until one serves at most this much text, and there are
+# 2 ** LEAST_RANGE_BITS at least.
+RANGE_BYTES = 16 << 20
+LEAST_RANGE_BITS = 10
+
+
+def _packed(x: np.ndarray) -> bytes:
+    """Eight-byte integers with their first bytes together, then their second
+    bytes and so on, which compresses sorted hashes and small counts well."""
+    return x.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def _ngrams(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, which of them follow another in their text, the sorted distinct
+    hashes of words (even) and pairs (odd), and where each word and then each
+    pair stands among those."""
+    words = words_of(pa.concat_arrays(texts.chunks), lower=True)
+    follows = np.ones(len(words.hashes), dtype=bool)
+    follows[words.first[:-1][np.diff(words.first) > 0]] = False
+    pairs = sequences(words.hashes, 2)[follows[1:]] | np.uint64(1)
+    keys, at = np.unique(np.concatenate([words.hashes >> np.uint64(1) << np.uint64(1), pairs]), return_inverse=True)
+    return words, follows, keys, at
+
+
+def _count_chunks(docs: DataFrame, target: DataFrame, range_bits: int) -> DataFrame:
+    """A row per chunk and hash range, also if empty: the chunk's n-grams with their counts in it."""
+    starts = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
+    names = ["part", "chunk", "keys", "target", "background"]
+
+    def count(rows: pa.Table, wanted: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), *[pa.binary()] * 3)], names=names)
+        words, follows, keys, at = _ngrams(rows["text"])
+        ids = rows["doc_id"].to_pylist()
+        listed = set(wanted["doc_id"].to_pylist()) - {None}
+        mine = np.repeat([bool(own) or i in listed for i, own in zip(ids, rows["in_target"].to_pylist())], np.diff(words.first))
+        counts = [np.bincount(at, np.concatenate([x, x[follows]]), len(keys)).astype(np.int64) for x in (mine, np.ones_like(mine))]
+        cuts = np.append(np.searchsorted(keys, starts), len(keys))
+        packed = [pa.array([_packed(x[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for x in (keys, *counts)]
+        return pa.table([pa.array(np.arange(len(starts))), pa.array(np.full(len(starts), rows["chunk"][0].as_py())), *packed], names=names)
+
+    return docs.groupBy("chunk").cogroup(target.groupBy("chunk")).applyInArrow(
+        count, "part bigint, chunk bigint, keys binary, target binary, background binary")
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    """Answer every row of ``_count_chunks`` with the counts over all chunks, and
+    with the number of words in either model and of distinct words in its range."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        each = [_unpacked(x) for x in rows["keys"]]
+        keys, at = np.unique(np.concatenate(each), return_inverse=True)
+        cuts, is_word = np.cumsum([len(x) for x in each])[:-1], keys & np.uint64(1) == 0
+        columns, totals = [], []
+        for name in ("target", "background"):
+            own = np.concatenate([_unpacked(x) for x in rows[name]]).view(np.int64)
+            sums = np.bincount(at, own, len(keys)).astype(np.int64)
+            columns.append(pa.array([_packed(x) for x in np.split(sums[at], cuts)], pa.binary()))
+            totals.append(int(sums[is_word].sum()))
+        totals = [pa.array(np.full(rows.num_rows, x)) for x in (*totals, int(is_word.sum()))]
+        return pa.table([rows["part"], rows["chunk"], *columns, *totals],
+                        names=["part", "chunk", "target", "background", "n_target", "n_background", "n_distinct"])
+
+    return counts.groupBy("part").applyInArrow(add, "part bigint, chunk bigint, target binary, background binary, "
+                                                    "n_target bigint, n_background bigint, n_distinct bigint")
+
+
+def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """Losses of a chunk's documents, given the answers to all its hash ranges."""
+    words, follows, _, at = _ngrams(rows["text"])
+    answers = answers.sort_by("part")
+    n_target, n_background, n_distinct = (sum(answers[c].to_pylist()) for c in ("n_target", "n_background", "n_distinct"))
+    n, losses = np.diff(words.first), []
     # Both models weigh as much text, so that smoothing costs them the same.
-    matched = np.array([1.0, totals[0] / max(totals[1], 1)])
-    words, pairs = words * matched, pairs * matched
-    return vocabulary, words, pairs
-
-
-def cross_entropy_difference(docs: DataFrame) -> DataFrame:
+    for name, weight in (("target", 1.0), ("background", n_target / max(n_background, 1))):
+        counts = np.concatenate([_unpacked(x) for x in answers[name]]) * weight
+        single, pair = counts[at[:len(follows)]], counts[at[len(follows):]]
+        chance = (single + 1) / (n_target + n_distinct)
+        before, alone = single[:-1][follows[1:]], chance[follows]
+        chance[follows] = np.where(before > 0, PAIR_WEIGHT * pair / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone, alone)
+        sums = np.concatenate([[0], np.cumsum(-np.log(chance))])
+        losses.append((sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(n, 1))
+    columns = [pa.array(x, mask=n == 0) for x in (*losses, losses[0] - losses[1])]
+    return pa.table([rows["doc_id"], pa.array(n), *columns],
+                    names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Score each document by how much better the target model predicts it.
 
-    Reads ``doc_id``, ``text`` and boolean ``in_target`` (null: false), which
-    marks the documents the target model learns from.  Returns ``doc_id``,
-    ``n_words``, the mean loss per word under either model in nats, and
-    ``difference`` (target loss less background loss; lower is closer to the
-    target).  Texts without words have null losses.
+    Reads ``doc_id`` and ``text``.  The target model learns from the documents
+    whose ``doc_id`` is in ``target`` and from those with a true ``in_target``,
+    if ``docs`` has that column; the background model learns from all.  Returns
+    ``doc_id``, ``n_words``, the mean loss per word under either model in nats,
+    and ``difference`` (target loss less background loss; lower is closer to
+    the target).  Texts without words have null losses.
     """
     spark = prepare(docs.sparkSession)
-    shared = spark.sparkContext.broadcast(_models(docs))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, counts, pairs = shared.value
-        single = (counts + 1) / (counts + 1).sum(axis=0)
-        for piece in pieces(batches):
-            words = words_of(piece.column("text"), lower=True)
-            at = np.searchsorted(vocabulary, words.hashes)
-            if len(vocabulary):
-                at[vocabulary[np.minimum(at, len(vocabulary) - 1)] != words.hashes] = len(vocabulary)
-            found, losses = _pairs(words), []
-            n = np.diff(words.first)
-            for model in (0, 1):
-                chance = single[at, model]
-                before = np.roll(counts[at, model], 1)
-                follow = np.minimum(pairs[found, model] / np.maximum(before, 1), 1)
-                chance = np.where((found >= 0) & (before > 0), PAIR_WEIGHT * follow + (1 - PAIR_WEIGHT) * chance, chance)
-                sums = np.concatenate([[0], np.cumsum(-np.log(chance))])
-                losses.append((sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(n, 1))
-            empty = n == 0
-            columns = [pa.array(x, mask=empty) for x in (*losses, losses[0] - losses[1])]
-            yield pa.record_batch([piece.column("doc_id"), pa.array(n), *columns],
-                                  names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
-
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double")
+    size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    range_bits = max(LEAST_RANGE_BITS, (size // RANGE_BYTES).bit_length())
+    if target is None:
+        target = spark.createDataFrame([], "doc_id bigint")
+    doc_id, n_chunks = F.col("doc_id").cast("bigint"), F.lit(1 + size // CHUNK_BYTES)
+    marked = F.col("in_target") if "in_target" in docs.columns else F.lit(False)
+    dealt = docs.select(F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64("text"))), n_chunks).alias("chunk"),
+                        doc_id.alias("doc_id"), "text", marked.alias("in_target"))
+    listed = target.select(F.pmod(F.xxhash64(doc_id), n_chunks).alias("chunk"), doc_id.alias("doc_id"))
+    answers = _add_up(_count_chunks(dealt, listed, range_bits))
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double")

@@ -57,11 +57,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled good and not toxic."""
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    # The ids grow with the labels, so they are never broadcast; hashing them
-    # spares the texts a sort.
-    marked = docs.join(good.withColumn("in_target", F.lit(True)).hint("shuffle_hash"), "doc_id", "left")
-    return cross_entropy_difference(marked)
+    return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small made-up tables with odd rows."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -203,6 +204,30 @@ def test_domain_difference_prefers_the_target(spark):
     assert max(got[i] for i in range(151, 200, 2)) < min(got[i] for i in range(150, 200, 2)) and got[500] is None is got[501]
 
 
+def test_domain_losses_follow_exact_counts(spark, docs, texts):
+    target = {i for i, _ in texts if i % 3 == 1}
+    counts = [Counter(), Counter()]
+    for i, text in texts:
+        w = (text or "").encode().lower().split()
+        for model in counts[i not in target:]:
+            model.update(w + list(zip(w, w[1:])))
+    totals = [sum(n for x, n in model.items() if isinstance(x, bytes)) for model in counts]
+    distinct = sum(isinstance(x, bytes) for x in counts[1])
+    got = {r.doc_id: r for r in cross_entropy_difference(docs.withColumn("in_target", F.expr("doc_id % 3 = 1"))).collect()}
+    assert len(got) == len(texts)
+    for i, text in texts:
+        w, losses = (text or "").encode().lower().split(), []
+        for model, weight in zip(counts, (1, totals[0] / totals[1])):
+            chances = [(weight * model[x] + 1) / (totals[0] + distinct) for x in w]
+            for k, pair in enumerate(zip(w, w[1:]), 1):
+                if model[pair[0]]:
+                    chances[k] = (weight * model[pair] / max(weight * model[pair[0]], 1) + chances[k]) / 2
+            losses.append(-np.log(chances).mean() if w else None)
+        assert [got[i].target_loss, got[i].background_loss] == (pytest.approx(losses, rel=1e-9) if w else losses)
+    listed = cross_entropy_difference(docs, docs.where("doc_id % 3 = 1").select("doc_id")).collect()
+    assert {r.doc_id: r for r in listed} == got
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert not near_duplicates(none).count() and not cut_repeated_passages(none).count() and not mix_sources(none, [1]).count()
