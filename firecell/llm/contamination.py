@@ -4,7 +4,7 @@ Windows as long as an item are fingerprinted with SimHash and looked up among
 the items' fingerprints by blocks of bits; what lies within the radius is
 verified by the exact similarity of weighted shingles.  A window can only be
 similar enough if it shares a shingle with the item, so windows are laid where
-a document has one.
+a document has one.  A document shorter than the item is one window.
 """
 
 from __future__ import annotations
@@ -88,8 +88,8 @@ class Benchmark:
         self.places = places
         self.known = {k: np.sort(np.fromiter(found, dtype=np.uint64)) for k, found in places.items()}
 
-    def windows(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
-        """Text, first word, length and shingles of every window worth a fingerprint."""
+    def windows(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, SameSize, np.ndarray]]:
+        """Text, first word, length and shingles of every window worth a fingerprint, and the items to hold it against."""
         for k, known in self.known.items():
             runs = sequences(hashes, k)
             at = np.searchsorted(known, runs)
@@ -98,11 +98,11 @@ class Benchmark:
             laid = set()
             for hit, text in zip(hits.tolist(), (np.searchsorted(first, hits, side="right") - 1).tolist()):
                 for place, length in self.places[k][int(runs[hit])]:
-                    begin = min(max(hit - place, int(first[text])), int(first[text + 1]) - length)
-                    if begin >= first[text]:
-                        laid.add((text, begin, length))
-            for text, begin, length in laid:
-                yield text, begin, length, runs[begin:begin + length - k + 1]
+                    n = min(length, int(first[text + 1] - first[text]))
+                    if n >= k:
+                        laid.add((text, min(max(hit - place, int(first[text])), int(first[text + 1]) - n), n, length))
+            for text, begin, n, length in laid:
+                yield text, begin, n, self.sizes[length], runs[begin:begin + n - k + 1]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:
@@ -131,8 +131,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, lea
             for piece in pieces(batches):
                 words = words_of(piece.column("text"), lower=True)
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                for text, begin, length, shingles in index.windows(words.hashes, words.first):
-                    same = index.sizes[length]
+                for text, begin, length, same, shingles in index.windows(words.hashes, words.first):
                     near = same.within_radius(fingerprint(shingles))
                     own = Counter(shingles.tolist()) if len(near) else None
                     for i in near.tolist():

@@ -102,6 +102,16 @@ def test_contamination_finds_whole_and_nearly_whole_items(spark, docs, texts):
     assert {r.doc_id for r in found} == whole | {900, 901} and {r.item_id for r in found} == {1}
 
 
+def test_contamination_finds_items_cut_short(spark):
+    rng = random.Random(8)
+    items = [(n, " ".join(_words(rng, n))) for n in (15, 59)]
+    cut = [(n, text.rpartition(" ")[0]) for n, text in items] + [(100, " ".join(items[1][1].split()[:40]))]
+    found = find_contamination(spark.createDataFrame(cut, "doc_id bigint, text string"),
+                               spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words, round(r.similarity, 2)) for r in found} == {
+        (15, 15, 0, 14, 0.91), (59, 59, 0, 58, 0.98)}
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(8, 24))
