@@ -1,10 +1,10 @@
 """Removal of passages that already occur earlier in the corpus.
 
 Every run of ``window`` words that also starts earlier (in a smaller document,
-or sooner in the same one) is cut.  A count-min sketch keeps most windows out
-of the exact comparison: its hash function is the smallest ``GRAM``-word hash
-inside the window, so neighbouring windows share a cell, and equal windows
-always do.  Counting cells over all partitions overestimates every window's
+or sooner in the same one) is cut.  Counts of cells keep most windows out of the
+exact comparison: a window's cell is the smallest ``GRAM``-word hash inside it,
+so neighbouring windows share a cell, and equal windows always do.  Cells are
+counted exactly over all partitions, which never underestimates a window's
 count; only windows whose cell is counted more than once are grouped exactly.
 """
 
@@ -35,7 +35,7 @@ def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def window_cells(words: Words, window: int) -> np.ndarray:
-    """The sketch cell of the window starting at each word."""
+    """The cell of the window starting at each word."""
     gram = min(GRAM, window)
     if len(words.hashes) < window:
         return np.zeros(0, dtype=np.uint64)
@@ -85,7 +85,7 @@ def _cell_rows(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _doubtful(cells: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Which windows the sketch cannot show to be the only ones of their kind."""
+    """Which windows the counts cannot show to be the only ones of their kind."""
     return ~np.isin(cells, single)
 
 
@@ -174,7 +174,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 20, carry: str | None =
     one document, so passages they have in common stay.
 
     A text equal word for word to an earlier one is settled by its hash.  For
-    the rest, documents learn which of their sketch cells nobody else has and
+    the rest, documents learn which of their cells nobody else has and
     which of their doubtful windows occur in no smaller document; both answers
     are minima and counts, so a passage shared by very many documents is
     aggregated before it is shuffled.
@@ -187,8 +187,8 @@ def cut_repeated_passages(docs: DataFrame, window: int = 20, carry: str | None =
         F.transform("cells", lambda c: F.struct(c.alias("key"), F.lit(False).alias("is_text"))),
         F.when(F.col("whole").isNotNull(), F.array(F.struct(F.col("whole").alias("key"), F.lit(True).alias("is_text"))))
         .otherwise(F.array())))).select("doc_id", "col.*")
-    sketch = keyed.groupBy("key", "is_text").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
-    answers = (sketch.where("is_text OR n = 1").groupBy("doc_id")
+    counted = keyed.groupBy("key", "is_text").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
+    answers = (counted.where("is_text OR n = 1").groupBy("doc_id")
                .agg(F.max("is_text").alias("first_of_text"),
                     F.collect_list(F.when(~F.col("is_text"), F.col("key"))).alias("single")))
     known = docs.join(answers, "doc_id", "left")
