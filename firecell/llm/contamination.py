@@ -3,8 +3,9 @@
 Windows as long as an item are fingerprinted with SimHash and looked up among
 the items' fingerprints by blocks of bits; what lies within the radius is
 verified by the exact similarity of weighted shingles.  A window can only be
-similar enough if it shares a shingle with the item, so windows are laid where
-a document has one.  A document shorter than the item is one window.
+similar enough if most of its shingles are the item's, in whatever order, so
+every position with that many is looked at and no other.  A document shorter
+than the item is one window.
 """
 
 from __future__ import annotations
@@ -68,25 +69,26 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class Benchmark:
-    """Items by length, and where each of their shingles stands in them."""
+    """Items by length, and which lengths each of their shingles occurs in."""
 
-    def __init__(self, items: list[tuple[int, str]], size: int) -> None:
+    def __init__(self, items: list[tuple[int, str]], size: int, least: float) -> None:
+        self.size, self.least = size, least
         self.sizes: dict[int, SameSize] = {}
-        places: dict[int, dict[int, set[tuple[int, int]]]] = {}
         words = words_of(pa.array([text for _, text in items], pa.string()), lower=True)
         for (item, _), a, b in zip(items, words.first[:-1], words.first[1:]):
             if b > a:
-                k, own = min(size, b - a), self.sizes.setdefault(int(b - a), SameSize())
-                shingles = sequences(words.hashes[a:b], k)
+                own = self.sizes.setdefault(int(b - a), SameSize())
+                shingles = sequences(words.hashes[a:b], min(size, b - a))
                 own.ids.append(item)
                 own.shingles.append(Counter(shingles.tolist()))
                 own.prints.append(fingerprint(shingles))
-                for at, shingle in enumerate(shingles.tolist()):
-                    places.setdefault(int(k), {}).setdefault(shingle, set()).add((at, int(b - a)))
-        for own in self.sizes.values():
+        self.known: dict[int, np.ndarray] = {}
+        for k in {min(size, length) for length in self.sizes}:
+            found = {x for length, own in self.sizes.items() if min(size, length) == k for one in own.shingles for x in one}
+            self.known[k] = np.sort(np.fromiter(found, dtype=np.uint64))
+        for length, own in self.sizes.items():
             own.index()
-        self.places = places
-        self.known = {k: np.sort(np.fromiter(found, dtype=np.uint64)) for k, found in places.items()}
+            own.member = np.isin(self.known[min(size, length)], np.array([x for one in own.shingles for x in one], dtype=np.uint64))
 
     def windows(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, SameSize, np.ndarray]]:
         """Text, first word, length and shingles of every window worth a fingerprint, and the items to hold it against."""
@@ -95,14 +97,33 @@ class Benchmark:
             at = np.searchsorted(known, runs)
             at[at == len(known)] = 0
             hits = np.flatnonzero(known[at] == runs)
-            laid = set()
-            for hit, text in zip(hits.tolist(), (np.searchsorted(first, hits, side="right") - 1).tolist()):
-                for place, length in self.places[k][int(runs[hit])]:
-                    n = min(length, int(first[text + 1] - first[text]))
-                    if n >= k:
-                        laid.add((text, min(max(hit - place, int(first[text])), int(first[text + 1]) - n), n, length))
-            for text, begin, n, length in laid:
-                yield text, begin, n, self.sizes[length], runs[begin:begin + n - k + 1]
+            texts = np.searchsorted(first, hits, side="right") - 1
+            inside = hits + k <= first[texts + 1]
+            hits, texts = hits[inside], texts[inside]
+            for length, same in self.sizes.items():
+                if min(self.size, length) == k:
+                    own = same.member[at[hits]]
+                    for text, begin, n in self._laid(hits[own], texts[own], first, length, k):
+                        yield text, begin, n, same, runs[begin:begin + n - k + 1]
+
+    def _laid(self, hits: np.ndarray, texts: np.ndarray, first: np.ndarray, length: int, k: int) -> Iterator[tuple[int, int, int]]:
+        """Every window in which enough shingles are an item's for the least similarity."""
+        n = np.minimum(length, np.diff(first)[texts])
+        # Of a and b shingles, similar texts share least / (1 + least) * (a + b).
+        shared = self.least / (1 + self.least) * (n + length - 2 * (k - 1))
+        need = np.maximum(np.ceil(shared - 1e-9).astype(np.int64), 1)
+        last = np.arange(len(hits)) + need - 1
+        full = np.flatnonzero(last < len(hits))
+        last = last[full]
+        full, last = (x[(texts[full] == texts[last]) & (hits[last] - hits[full] <= n[full] - k)] for x in (full, last))
+        text, n = texts[full], n[full]
+        lowest = np.maximum(hits[last] + k - n, first[text])
+        highest = np.minimum(hits[full], first[text + 1] - n)
+        done = -1
+        for one, low, high, words in zip(text.tolist(), lowest.tolist(), highest.tolist(), n.tolist()):
+            for begin in range(max(low, done + 1), high + 1):
+                yield one, begin, words
+            done = max(done, high)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:
@@ -127,7 +148,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, lea
         shared = spark.sparkContext.broadcast([(r.item_id, r.text) for r in rows])
 
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = Benchmark(shared.value, size)
+            index = Benchmark(shared.value, size, least)
             for piece in pieces(batches):
                 words = words_of(piece.column("text"), lower=True)
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}

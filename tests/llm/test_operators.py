@@ -112,6 +112,32 @@ def test_contamination_finds_items_cut_short(spark):
         (15, 15, 0, 14, 0.91), (59, 59, 0, 58, 0.98)}
 
 
+def test_contamination_finds_rearranged_items(spark):
+    rng = random.Random(9)
+    items = {n: _words(rng, n) for n in (3, 25, 59, 60, 90)}
+    rows = []
+    for n, item in items.items():
+        for cut in (1, n // 3, n // 2):
+            rows.append(_words(rng, 40, 10**6) + item[cut:] + item[:cut] + _words(rng, 40, 10**6))
+            rows.append(item[cut:] + item[:cut])
+            rows.append(item[:n - cut] + _words(rng, cut, 10**6) + item)
+    want = {}
+    for doc, words in enumerate(rows):
+        for n, item in items.items():
+            k, size = min(5, n), min(n, len(words))
+            a = Counter(tuple(item[i:i + k]) for i in range(n - k + 1))
+            for begin in range(len(words) - size + 1):
+                b = Counter(tuple(words[i:i + k]) for i in range(begin, begin + size - k + 1))
+                alike = (a & b).total() / (a | b).total()
+                if alike >= 0.8 and alike > want.get((doc, n), (0,))[0]:
+                    want[doc, n] = alike, begin, size
+    found = find_contamination(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id bigint, text string"),
+                               spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id): (r.similarity, r.first_word, r.n_words) for r in found.collect()} == want
+    # The 59-word item with its halves swapped, inside a longer text.
+    assert rows[24][40:-40] == items[59][29:] + items[59][:29] and (24, 59) in want
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(8, 24))
