@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,15 @@ from firecell.llm.language_id import identify_language, train
 from firecell.llm.mixing import mix_sources
 from firecell.llm.near_duplicates import near_duplicates
 from firecell.llm.repeated_passages import cut_repeated_passages
+from firecell.llm.token_counts import count_tokens
 from firecell.llm.toxicity import score_toxicity, train_chain
 from firecell.llm.url_filter import judge_urls
 from firecell.llm.vector_links import link_vectors
 from firecell.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Tokens a training sequence holds.
+TOKEN_LIMIT = 1024
 # Categories in the order the chain predicts them.
 TOXICITY_CATEGORIES = ["low_quality", "toxic"]
 TOXIC_FROM = 0.5
@@ -91,3 +96,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, with where and how similar they are."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a training sequence.
+
+    ``tokenizer`` is the path of a byte-level tokenizer's JSON file, by
+    default the one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        counts = count_tokens(read_table(spark, data_dir, "documents"), file.read())
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
