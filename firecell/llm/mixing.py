@@ -2,7 +2,7 @@
 
 Each source's documents are dealt into blocks by hash, and the mix takes whole
 blocks: as many passes over a source as its target allows, then a permuted
-part of one more.  How many blocks of each source a shard gets is settled by a
+part of one more, and single documents of a last block to meet the target.  How many blocks of each source a shard gets is settled by a
 splitting tree: at every node the blocks at hand are divided between the left
 and the right half of the shards by drawing without replacement, which splits
 all sources' quotas at once (a multivariate hypergeometric draw) and exactly.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firecell.llm.session import prepare, settled
 
-# Blocks per source; the mix misses a target by less than a small block.
+# Blocks per source.
 BLOCKS = 256
 
 
@@ -53,7 +53,11 @@ def source_targets(sources: DataFrame, weights: list[int], most_passes: int) ->
 
 def _block_copies(blocks: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """How often the mix takes each block: every full pass, and in permuted
-    order each block that still fits into what is then missing."""
+    order each block that still fits into what is then missing.
+
+    The first block that does not fit is taken once more in part: its last
+    copy is cut to ``part`` words, which is null for other blocks.
+    """
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = (blocks.groupBy("source").agg(F.sort_array(F.collect_list(F.struct(
                    _chance("source", "block", seed).alias("order"), "block", "words"))).alias("blocks"))
@@ -65,8 +69,14 @@ def _block_copies(blocks: DataFrame, targets: DataFrame, seed: int) -> DataFrame
         (b.words <= done.missing) & (b.words > 0),
         F.struct((done.missing - b.words).alias("missing"), F.array_append(done.more, F.lit(1)).alias("more")))
         .otherwise(F.struct(done.missing.alias("missing"), F.array_append(done.more, F.lit(0)).alias("more"))))
-    return (sources.select("source", "source_size", "target", "passes", F.inline(F.arrays_zip("blocks", fitted.more.alias("more"))))
-            .select("source", "source_size", "target", "blocks.block", (F.col("passes") + F.col("more")).alias("copies")))
+    fitted = sources.withColumn("fitted", fitted)
+    left_out = F.filter(F.arrays_zip("blocks", F.col("fitted.more").alias("more")), lambda b: (b.more == 0) & (b.blocks.words > 0))
+    rows = (fitted.withColumn("cut", F.when(F.col("fitted.missing") > 0, F.try_element_at(left_out, F.lit(1)).blocks.block))
+            .select("source", "source_size", "target", "passes", "cut", F.col("fitted.missing").alias("rest"),
+                    F.inline(F.arrays_zip("blocks", F.col("fitted.more").alias("more"))))
+            .withColumn("part", F.when(F.col("blocks.block") == F.col("cut"), F.col("rest"))))
+    return rows.select("source", "source_size", "target", "blocks.block", "part",
+                       (F.col("passes") + F.col("more") + F.col("part").isNotNull().cast("int")).alias("copies"))
 
 
 def _shard_quotas(copies: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -93,8 +103,9 @@ def mix_sources(docs: DataFrame, weights: list[int], shards: int = 16, most_pass
     Reads ``doc_id``, ``text`` and ``source``; a null source is a source of
     its own.  Returns ``doc_id``, ``source``, ``size`` in words,
     ``source_size``, ``target`` (words its source should give) and ``shards``,
-    an array with one shard number per copy taken.  Documents without words
-    have size 0 and go with their block.  The same input gives the same mix.
+    an array with one shard number per copy taken.  A source gives its target
+    to within half a document; rows with the same ``doc_id`` go together.  Documents without words have size 0 and go
+    with their block.  The same input gives the same mix.
     """
     prepare(docs.sparkSession)
     placed = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
@@ -109,14 +120,21 @@ def mix_sources(docs: DataFrame, weights: list[int], shards: int = 16, most_pass
              .withColumn("rank", F.row_number().over(permuted)))
     quotas = quotas.withColumn("rank", F.explode(F.sequence("first", "last"))).select(F.col("source").alias("of"), "rank", "shard")
     drawn = (dealt.join(quotas, dealt.source.eqNullSafe(quotas.of) & (dealt["rank"] == quotas["rank"]))
-             .groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards")))
+             .groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard"))).shard.alias("shards")))
     plan = (copies.join(drawn.withColumnRenamed("source", "of").withColumnRenamed("block", "nr"),
                         F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("nr")), "left")
-            .select(F.col("source").alias("from_source"), F.col("block").alias("from_block"), "source_size", "target",
+            .select(F.col("source").alias("from_source"), F.col("block").alias("from_block"), "source_size", "target", "part",
                     F.coalesce("shards", F.array().cast("array<int>")).alias("shards")))
     plan = settled(plan)
-    return (placed.join(plan, F.col("source").eqNullSafe(F.col("from_source")) & (F.col("block") == F.col("from_block")))
-            .select("doc_id", "source", "size", "source_size", "target", "shards"))
+    columns = ("doc_id", "source", "size", "source_size", "target", "shards")
+    same = F.col("source").eqNullSafe(F.col("from_source")) & (F.col("block") == F.col("from_block"))
+    # Of a block taken in part, documents are drawn until half of the next would not fit.
+    in_block = placed.join(plan.where("part IS NOT NULL"), same).withColumn("draw", _chance("doc_id", seed, -2))
+    upto = F.sum("size").over(Window.partitionBy("source", "block").orderBy("draw").rangeBetween(Window.unboundedPreceding, 0))
+    alike = F.sum("size").over(Window.partitionBy("source", "block", "draw"))
+    cut = in_block.withColumn("fits", upto - alike / 2 <= F.col("part")).withColumn(
+        "shards", F.when(F.col("fits"), F.col("shards")).otherwise(F.slice("shards", F.lit(1), F.size("shards") - 1)))
+    return placed.join(plan.where("part IS NULL"), same).select(*columns).unionByName(cut.select(*columns))
 
 
 def shard_rows(mixed: DataFrame, seed: int = 17) -> DataFrame:

@@ -191,6 +191,40 @@ def test_control_strings_across_text_parts_stay_text(spark):
     assert chat.select(read_back(F.col("formatted")).alias("t")).first().t[0].text == "a<|end|>b<<|image|>|end|>"
 
 
+def _plain_targets(sizes, weights, most):
+    """Share all words by weight; what a full source cannot take goes to the others."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    full, left, free = {}, sum(sizes.values()), set(sizes)
+    while free:
+        level = left / sum(weight[s] for s in free)
+        over = [s for s in free if level * weight[s] > most * sizes[s]]
+        if not over:
+            return full | {s: level * weight[s] for s in free}
+        for s in over:
+            full[s] = most * sizes[s]
+            left -= full[s]
+            free.remove(s)
+    return full
+
+
+def test_mix_meets_the_targets_of_many_uneven_sources(spark):
+    # Made-up texts: one source of 20,000 documents and 1,000 sources of one to three.
+    rows = [(i, "w " * (1 + i % 9), "bulk", "x", "y") for i in range(20_000)]
+    rows += [(20_000 + i, "w " * (1 + i % 40), f"s{i % 1000}" if i % 1000 else None, "x", "y") for i in range(2_500)]
+    got = mix_sources(spark.createDataFrame(rows, DOCS), [1, 2, 3]).collect()
+    size, taken, largest, target = Counter(), Counter(), Counter(), {}
+    for r in got:
+        size[r.source] += r.size
+        taken[r.source] += r.size * len(r.shards)
+        largest[r.source] = max(largest[r.source], r.size)
+        target[r.source] = r.target
+        assert len(r.shards) <= 3
+    assert len(got) == len(rows) and target == pytest.approx(_plain_targets(size, [1, 2, 3], 3))
+    assert all(abs(taken[s] - target[s]) <= largest[s] / 2 + 1e-6 for s in target)
+    assert taken["bulk"] > 0
+
+
 def test_mix_meets_targets_and_deals_evenly(spark):
     rows = [(i, "w " * (5 + i % 11), None if i % 10 == 0 else f"s{i % 3}", "", "") for i in range(3000)] + [(9000, None, "tiny", "", "")]
     mixed = mix_sources(spark.createDataFrame(rows, DOCS), [1, 2, 3], shards=5)
