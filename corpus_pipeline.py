@@ -61,12 +61,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     One row per copy taken: the document with ``shard`` and ``place``; a shard
     sorted by ``place`` is in random order.  Rows that share ``doc_id`` and
-    source, or have no ``doc_id``, are taken together.
+    source, or have no ``doc_id``, are taken together.  The documents' own
+    columns of these names, if any, are replaced.
     """
     taken = shard_rows(mix_sources(docs, MIX_WEIGHTS)).select(
         F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_from"), "shard", "place").distinct()
     same = docs.doc_id.eqNullSafe(taken.taken_id) & docs.source.eqNullSafe(taken.taken_from)
-    return docs.join(taken, same).select(*(docs[c] for c in docs.columns), taken.shard, taken.place)
+    kept = [docs[c] for c in docs.columns if c.lower() not in ("shard", "place")]
+    return docs.join(taken, same).select(*kept, taken.shard, taken.place)
 
 
 STAGES = [
