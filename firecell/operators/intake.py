@@ -18,13 +18,14 @@ from firecell.schemas import READING_FIELDS
 INTAKE_COLUMNS = ("source", "record_ref", "raw", "arrival_ts") + READING_FIELDS + ("reason", "ts")
 
 
-def judge_stream_records(records: DataFrame, bounds: dict | None = None) -> DataFrame:
-    """Judge stream records; ``record_ref`` is ``shard_id/sequence_number``."""
+def judge_stream_records(records: DataFrame, bounds: dict | None = None, keep: tuple = ()) -> DataFrame:
+    """Judge stream records; ``record_ref`` is ``shard_id/sequence_number``.
+    ``keep`` names further record columns to carry along."""
     judged = judge_readings(records.select("shard_id", "sequence_number", "arrival_ts", "data"), bounds=bounds)
     return judged.select(
         F.lit("stream").alias("source"),
         F.concat_ws("/", "shard_id", "sequence_number").alias("record_ref"),
-        F.col("data").alias("raw"), "arrival_ts", *READING_FIELDS, "reason", "ts")
+        F.col("data").alias("raw"), "arrival_ts", *READING_FIELDS, "reason", "ts", *keep)
 
 
 def judge_agent_lines(lines: DataFrame, bounds: dict | None = None) -> DataFrame:

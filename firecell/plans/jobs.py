@@ -7,22 +7,28 @@ Output and checkpoints go to a new folder under the session's shared folder.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firecell.operators.intake import judge_agent_lines, judge_stream_records
+from firecell.operators.rollup import roll_up
 from firecell.schemas import RECORD_KEY
 from firecell.session import configure, scratch_path
 from firecell.sinks.parquet import write_quarantine
+from firecell.sinks.snapshot import read_snapshot
 from firecell.sources.stream import table_stream
 from firecell.sources.tables import read_table, spread
+from firecell.streaming.alert_job import current_alerts, run_alert_stream
 from firecell.streaming.archive_job import ARCHIVE_COLUMNS, run_raw_archive
 from firecell.streaming.day_state import current_day_summary, run_day_summary_stream
+from firecell.streaming.ledger import DeliveryLedger, run_delivery_ledger
 from firecell.streaming.profile_job import run_batch_profile_stream
-from firecell.streaming.summary_job import (read_summary_output, run_agent_summary_stream,
-                                            run_summary_stream)
+from firecell.streaming.snapshot_job import run_snapshot_stream
+from firecell.streaming.summary_job import (read_summary_output, run_agent_summary_stream, run_summary_stream,
+                                            sketch_table)
 
 UNTIL_READ = {"availableNow": True}
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -49,14 +55,14 @@ def _finish(query) -> None:
         raise query.exception()
 
 
-def _run_stream_summary(spark: SparkSession, data_dir: str) -> str:
+def _run_stream_summary(spark: SparkSession, data_dir: str, sketches: bool = False) -> str:
     configure(spark)
     base = scratch_path(spark, "stream-summary")
     records = table_stream(spark, data_dir, "sensor_stream")
     with _bounded_run(spark):
         query = run_summary_stream(records, base + "/summary", base + "/checkpoint",
                                    quarantine_path=base + "/quarantine", counts_path=base + "/counts",
-                                   trigger=UNTIL_READ)
+                                   trigger=UNTIL_READ, sketches_path=base + "/sketches" if sketches else None)
     _finish(query)
     return base
 
@@ -74,6 +80,43 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("batch_id").cast("bigint").alias("batch_id"), "records_in", "accepted", "rejected", "rows_out")
 
 
+def summary_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, monthly and all-time summaries per grid cell, merged from what the main job stored per batch."""
+    base = _run_stream_summary(spark, data_dir, sketches=True)
+    return roll_up(sketch_table(base + "/sketches").read(spark))
+
+
+def stream_to_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the sensor stream, serve its days by table name, export them and refresh the snapshot."""
+    configure(spark)
+    base = scratch_path(spark, "stream-snapshot")
+    with _bounded_run(spark):
+        query = run_snapshot_stream(table_stream(spark, data_dir, "sensor_stream"), base, base + "/checkpoint",
+                                    f"stream_summary_{uuid.uuid4().hex[:10]}", trigger=UNTIL_READ)
+    _finish(query)
+    return read_snapshot(spark, base + "/snapshot")
+
+
+def fire_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells and hours whose mean score reaches the alert level, after the whole stream has been read."""
+    configure(spark)
+    base = scratch_path(spark, "fire-alerts")
+    with _bounded_run(spark):
+        query = run_alert_stream(table_stream(spark, data_dir, "sensor_stream"), base + "/alerts", base + "/checkpoint", trigger=UNTIL_READ)
+    _finish(query)
+    return current_alerts(spark, base + "/alerts")
+
+
+def delivery_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, deliveries and redelivered records per arrival date and shard, from the ledger of the whole stream."""
+    configure(spark)
+    base = scratch_path(spark, "delivery-ledger")
+    with _bounded_run(spark):
+        query = run_delivery_ledger(table_stream(spark, data_dir, "sensor_stream"), base + "/ledger", base + "/checkpoint", UNTIL_READ)
+    _finish(query)
+    return DeliveryLedger(base + "/ledger").report(spark)
+
+
 def agent_log_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch cell and day summaries of the collector log lines."""
     configure(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firecell.operators.arrivals import distinct_messages, parse_arrivals, with_path_partition
 from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from firecell.session import configure, scratch_path
-from firecell.sinks.catalog import define_summary_table, query_day, recover_partitions as recover
+from firecell.sinks.catalog import compact_table, define_summary_table, query_day, recover_partitions as recover
 from firecell.sinks.parquet import by_day, export_result, remove_repeated_rows
 from firecell.sources.tables import read_table
 from firecell.streaming.arrival_job import refresh_on_arrival
@@ -48,12 +48,17 @@ def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(configure(spark), data_dir, "weather_summary").select(*SUMMARY_COLUMNS)
 
 
-def publish_summary_table(spark: SparkSession, data_dir: str) -> str:
+def publish_summary_table(spark: SparkSession, data_dir: str, files_per_day: int | None = None) -> str:
     """Write the stored summary rows as day folders outside the catalog, define
-    a table over them, and return the table name (partitions not yet registered)."""
+    a table over them, and return the table name (partitions not yet registered).
+
+    With ``files_per_day``, days hold about that many files, as they do after
+    as many micro-batches.
+    """
     path = scratch_path(spark, "weather-summary")
     rows = summary_rows(spark, data_dir)
-    by_day(rows).write.partitionBy(*DATE_PARTS).parquet(path)
+    arranged = rows.repartition(files_per_day) if files_per_day else by_day(rows)
+    arranged.write.partitionBy(*DATE_PARTS).parquet(path)
     name = f"weather_summary_{uuid.uuid4().hex[:10]}"
     define_summary_table(spark, name, path)
     return name
@@ -111,3 +116,11 @@ def refresh_on_arrival_job(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(configure(spark), data_dir, "arrival_events")
     out = scratch_path(spark, "arrivals")
     return refresh_on_arrival(spark, events, name, out, out + "/snapshot", "arrivals")
+
+
+def summary_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary table, served by name, after its days of many small files were rewritten into few."""
+    name = publish_summary_table(spark, data_dir, files_per_day=12)
+    recover(spark, name)
+    compact_table(spark, name)
+    return spark.table(name)

@@ -1,10 +1,4 @@
-"""Parquet and CSV writers.
-
-Writes that a micro-batch makes are replay-safe: the batch number is the last
-partition column and the partitions are overwritten dynamically, so running
-the same batch again (``foreachBatch`` is at-least-once) leaves the table as it
-was instead of adding rows twice.
-"""
+"""Parquet and CSV writers for whole tables and days (see ``batches`` for micro-batches)."""
 
 from __future__ import annotations
 
@@ -27,25 +21,16 @@ def by_day(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", *DATE_PARTS)
 
 
-def write_summary(df: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Append summary rows under ``year=/month=/day=`` folders.
-
-    With ``batch_id`` the rows carry it and land in ``batch_id=`` folders
-    below the day, which a replay of the same batch overwrites.
-    """
-    out = df.select(*SUMMARY_COLUMNS)
-    if batch_id is None:
-        by_day(out).write.mode("append").partitionBy(*DATE_PARTS).parquet(path)
-        return
-    out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    _dynamic_overwrite(by_day(out), path, list(DATE_PARTS) + ["batch_id"])
+def write_summary(df: DataFrame, path: str) -> None:
+    """Append summary rows under ``year=/month=/day=`` folders."""
+    by_day(df.select(*SUMMARY_COLUMNS)).write.mode("append").partitionBy(*DATE_PARTS).parquet(path)
 
 
 def replace_days(df: DataFrame, path: str) -> None:
     """Overwrite only the day partitions present in ``df``; other days stay.
-    Rows that carry a ``batch_id`` keep it as the folder below the day."""
-    levels = [c for c in ("batch_id",) if c in df.columns]
-    _dynamic_overwrite(by_day(df.select(*SUMMARY_COLUMNS, *levels)), path, [*DATE_PARTS, *levels])
+    Rows of a per-batch table keep their ``batch_id``."""
+    more = [c for c in ("batch_id",) if c in df.columns]
+    _dynamic_overwrite(by_day(df.select(*more, *SUMMARY_COLUMNS)), path, DATE_PARTS)
 
 
 def remove_repeated_rows(spark, path: str, staging: str) -> list[tuple[int, int, int]]:
@@ -72,15 +57,9 @@ def remove_repeated_rows(spark, path: str, staging: str) -> list[tuple[int, int,
     return days
 
 
-def write_quarantine(df: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Store rejected records apart from accepted data, by source (and batch)."""
-    cols = ["source", "record_ref", "raw", "reason", "arrival_ts"]
-    out = df.select(*cols)
-    if batch_id is None:
-        out.write.mode("append").partitionBy("source").parquet(path)
-        return
-    out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    _dynamic_overwrite(out, path, ["source", "batch_id"])
+def write_quarantine(df: DataFrame, path: str) -> None:
+    """Store rejected records apart from accepted data, by source."""
+    df.select("source", "record_ref", "raw", "reason", "arrival_ts").write.mode("append").partitionBy("source").parquet(path)
 
 
 def export_result(df: DataFrame, folder: str, label: str) -> str:
@@ -95,7 +74,3 @@ def export_result(df: DataFrame, folder: str, label: str) -> str:
        .option("nullValue", "").option("emptyValue", '""').csv(path))
     return path
 
-
-def refresh_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the serving snapshot a dashboard reads with ``df``."""
-    df.write.mode("overwrite").parquet(path)

@@ -3,8 +3,8 @@
 Nothing is filtered; malformed and implausible records are archived too.  A
 record is dated by its reading time when its text is a JSON object with a
 valid ``timestamp`` member, whatever its other members; otherwise it lands in
-the null partition.  Each batch writes its own folders below the days, so
-running it again neither loses nor repeats records.
+the null partition.  A batch that is run again neither loses nor repeats
+records.
 """
 
 from __future__ import annotations
@@ -15,10 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firecell.functions.json_text import as_string, is_object_text, with_member_kinds, with_members
 from firecell.functions.timestamps import date_part_columns, reading_instant
+from firecell.schemas import DATE_PARTS
 from firecell.session import configure
-from firecell.streaming.common import SeenRecords, start
+from firecell.sinks.batches import BatchTable
+from firecell.streaming.common import start
+from firecell.streaming.ledger import DeliveryLedger
 
 ARCHIVE_COLUMNS = ("shard_id", "sequence_number", "partition_key", "arrival_ts", "raw", "year", "month", "day")
+ARCHIVE_SCHEMA = ("shard_id string, sequence_number string, partition_key string, arrival_ts timestamp, raw string, "
+                  "batch_id bigint, year int, month int, day int")
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
@@ -34,12 +39,11 @@ def archive_rows(records: DataFrame) -> DataFrame:
 def run_raw_archive(records: DataFrame, archive_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start archiving a normalised record stream, one copy per record key."""
     configure(records.sparkSession)
-    seen = SeenRecords(checkpoint.rstrip("/") + "-records")
+    beside = checkpoint.rstrip("/")
+    ledger = DeliveryLedger(beside + "-ledger", beside + "-progress")
+    table = BatchTable(archive_path, ARCHIVE_SCHEMA, DATE_PARTS, beside + "-progress")
 
     def archive(batch: DataFrame, batch_id: int) -> None:
-        rows = archive_rows(seen.fresh(batch, batch_id)).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        (rows.hint("rebalance", "year", "month", "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day", "batch_id")
-         .parquet(archive_path))
+        table.append(archive_rows(ledger.fresh(batch, batch_id)), batch_id)
 
     return start(records.writeStream.foreachBatch(archive), checkpoint, trigger)

@@ -4,7 +4,7 @@ For every distinct notification, every object record is read (not only the
 first).  The days named by keys with status 200 are selected from the
 summary table after its new partition folders are registered; the rows are
 exported as CSV under ``query-results/`` and, only once the export has
-succeeded, written over the serving snapshot.  Any failure is raised, so the
+succeeded, published as the serving snapshot.  Any failure is raised, so the
 caller sees it and the snapshot keeps its previous contents.
 """
 
@@ -18,7 +18,8 @@ from firecell.operators.arrivals import distinct_messages, parse_arrivals, with_
 from firecell.schemas import DATE_PARTS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from firecell.session import configure
 from firecell.sinks.catalog import recover_partitions, register_days
-from firecell.sinks.parquet import export_result, refresh_snapshot
+from firecell.sinks.parquet import export_result
+from firecell.sinks.snapshot import read_snapshot, refresh_snapshot
 from firecell.streaming.common import start
 
 DAYS = "year int, month int, day int"
@@ -39,7 +40,7 @@ def select_days(table: DataFrame, days: list[tuple[int, int, int]]) -> DataFrame
     wanted = F.lit(False)
     for (year, month), numbers in months.items():
         wanted = wanted | ((F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(numbers))
-    return table.where(wanted).select(*SUMMARY_COLUMNS)
+    return table.where(wanted)
 
 
 def refresh_on_arrival(spark: SparkSession, events: DataFrame, table: str, out_folder: str,
@@ -64,15 +65,16 @@ def refresh_on_arrival(spark: SparkSession, events: DataFrame, table: str, out_f
         recover_partitions(spark, table)
     else:
         register_days(spark, table, day_list)
-    path = export_result(select_days(spark.table(table), day_list), out_folder, label)
+    rows = spark.table(table).select(*SUMMARY_COLUMNS)
+    path = export_result(select_days(rows, day_list), out_folder, label)
     if arrived_path:
         spark.createDataFrame(day_list, DAYS).write.mode("overwrite").parquet(f"{arrived_path}/set={label}")
         served = [tuple(r) for r in spark.read.parquet(arrived_path).select(*DATE_PARTS).distinct().collect()]
-        refresh_snapshot(select_days(spark.table(table), served), snapshot_path)
+        refresh_snapshot(select_days(rows, served), snapshot_path)
     else:
         exported = spark.read.schema(SUMMARY_SCHEMA).option("header", "true").csv(path)
         refresh_snapshot(exported, snapshot_path)
-    return spark.read.parquet(snapshot_path)
+    return read_snapshot(spark, snapshot_path)
 
 
 def run_refresh_stream(spark: SparkSession, events: DataFrame, table: str, out_folder: str,

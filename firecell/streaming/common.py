@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from firecell.functions.timestamps import utc_date
 from firecell.schemas import RECORD_KEY
 
 # The stream's own micro-batch interval.
@@ -25,34 +24,6 @@ def dedup_records(records: DataFrame) -> DataFrame:
     return keyed.unionByName(records.where(f"NOT ({HAS_KEY})"))
 
 
-class SeenRecords:
-    """Keys of the records earlier micro-batches took, in a table by arrival day.
-
-    A copy carries the arrival time of its original, so a batch is checked
-    only against the days it holds, however old they are.  Each batch writes
-    its own partitions and ignores them when it is run again.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's records that no earlier batch took, each once; their keys are stored."""
-        spark = batch.sparkSession
-        day = F.coalesce(utc_date("arrival_ts").cast("string"), F.lit("none"))
-        dated = batch.withColumn("_day", day)
-        keyed = dated.where(HAS_KEY).dropDuplicates(list(RECORD_KEY))
-        days = [r["_day"] for r in dated.select("_day").distinct().collect()]
-        keys = keyed.select(*RECORD_KEY, F.col("_day").alias("arrival_day"), F.lit(int(batch_id)).alias("batch_id"))
-        (keys.hint("rebalance", "arrival_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("arrival_day", "batch_id").parquet(self.path))
-        schema = ", ".join([*(f"{c} string" for c in RECORD_KEY), "arrival_day string", "batch_id bigint"])
-        earlier = (spark.read.schema(schema).parquet(self.path)
-                   .where(F.col("arrival_day").isin(days) & (F.col("batch_id") < int(batch_id))))
-        new = keyed.join(earlier.select(*RECORD_KEY), list(RECORD_KEY), "left_anti").select(*batch.columns)
-        return new.unionByName(batch.where(f"NOT ({HAS_KEY})"))
-
-
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:
     """Start ``writer`` with a checkpoint (progress and state survive restarts)."""

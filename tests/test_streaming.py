@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firecell.plans import summaries
+from firecell.sinks.snapshot import read_snapshot
 from firecell.sources.stream import table_stream
 from firecell.streaming.archive_job import run_raw_archive
 from firecell.streaming.day_state import current_day_summary, run_day_summary_stream
@@ -200,7 +201,7 @@ def test_refresh_stream_serves_arrived_days(spark, data_root, scratch):
     days = {tuple(r) for r in arrived_days(spark.read.parquet(os.path.join(data_dir, "arrival_events.parquet"))).collect()}
     summary = spark.read.parquet(os.path.join(data_dir, "weather_summary.parquet")).collect()
     want = sorted((tuple(r) for r in summary if (r.year, r.month, r.day) in days), key=repr)
-    got = sorted((tuple(r) for r in spark.read.parquet(snapshot).collect()), key=repr)
+    got = sorted((tuple(r) for r in read_snapshot(spark, snapshot).collect()), key=repr)
     assert got == want and got
 
 
@@ -222,10 +223,10 @@ def test_every_record_counts_once_in_any_order(spark, small_dir, scratch, order)
 
 
 def test_records_without_keys_are_all_distinct(spark, scratch):
-    from firecell.streaming.common import SeenRecords
+    from firecell.streaming.ledger import DeliveryLedger
     rows = spark.createDataFrame([(None, None, None, None, "{}")] * 5, "shard_id string, sequence_number string, "
                                  "partition_key string, arrival_ts timestamp, data string")
-    assert SeenRecords(os.path.join(scratch, "seen")).fresh(rows, 0).count() == 5
+    assert DeliveryLedger(os.path.join(scratch, "seen")).fresh(rows, 0).count() == 5
 
 
 def test_job_table_is_served_through_the_catalog(spark, small_dir, scratch):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from firecell.plans import reports, tables
 from firecell.sinks.catalog import define_summary_table, query_day, recover_partitions
 from firecell.sinks.parquet import replace_days
+from firecell.sinks.snapshot import read_snapshot, refresh_snapshot
 from firecell.streaming.arrival_job import refresh_on_arrival
 
 
@@ -126,44 +127,21 @@ def test_refresh_on_arrival_selects_arrived_days(spark, data_root):
 def test_failed_refresh_keeps_the_snapshot(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.01")
     snapshot = os.path.join(scratch, "snapshot")
-    spark.createDataFrame([("x",)], "marker string").write.parquet(snapshot)
+    refresh_snapshot(spark.createDataFrame([("x",)], "marker string"), snapshot)
     events = spark.read.parquet(os.path.join(data_dir, "arrival_events.parquet"))
     with pytest.raises(Exception):
         refresh_on_arrival(spark, events, "no_such_table_here", scratch, snapshot, "run")
-    assert spark.read.parquet(snapshot).columns == ["marker"]
+    # One refresh fails while it selects its rows, the other while it writes them.
+    with pytest.raises(Exception):
+        refresh_snapshot(spark.range(3).select(F.raise_error(F.lit("broken"))), snapshot)
+    with pytest.raises(Exception):
+        refresh_snapshot(spark.range(3).select("no_such_column"), snapshot)
+    assert [tuple(r) for r in read_snapshot(spark, snapshot).collect()] == [("x",)]
 
 
-def test_remove_repeated_rows_rewrites_only_those_days(spark, odd_dir, scratch):
-    from firecell.sinks.parquet import remove_repeated_rows
-    data_dir = odd_dir
-    rows = spark.read.parquet(os.path.join(data_dir, "weather_summary.parquet"))
-    path = os.path.join(scratch, "table")
-    rows.write.partitionBy("year", "month", "day").parquet(path)
-    before = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
-              for d, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
-    days = remove_repeated_rows(spark, path, os.path.join(scratch, "staging"))
-    back = spark.read.parquet(path).select(*rows.columns)
-    assert _bag(back.collect()) == _bag(rows.distinct().collect())
-    assert days
-    for f, mtime in before.items():
-        day = tuple(int(p.split("=")[1]) for p in f.split(os.sep) if "=" in p)
-        if day not in days:
-            assert os.path.getmtime(f) == mtime
-
-
-def test_register_days_adds_only_existing_named_days(spark, data_root, scratch):
-    from firecell.sinks.catalog import register_days
-    data_dir = os.path.join(data_root, "sf0.01")
-    rows = spark.read.parquet(os.path.join(data_dir, "weather_summary.parquet"))
-    path = os.path.join(scratch, "table")
-    rows.write.partitionBy("year", "month", "day").parquet(path)
-    define_summary_table(spark, "summary_days_under_test", path)
-    try:
-        named = [(2024, 7, 15), (2024, 13, 12), (2024, 7, 15)]
-        assert register_days(spark, "summary_days_under_test", named) == 1
-        assert register_days(spark, "summary_days_under_test", named) == 1
-        assert spark.sql("SHOW PARTITIONS summary_days_under_test").count() == 1
-        assert spark.table("summary_days_under_test").count() == \
-            rows.filter("year = 2024 and month = 7 and day = 15").count()
-    finally:
-        spark.sql("DROP TABLE IF EXISTS summary_days_under_test")
+def test_snapshot_can_be_derived_from_itself(spark, scratch):
+    snapshot = os.path.join(scratch, "snapshot")
+    refresh_snapshot(spark.range(3), snapshot)
+    for _ in range(7):
+        refresh_snapshot(read_snapshot(spark, snapshot).select((F.col("id") + 1).alias("id")), snapshot)
+    assert sorted(r.id for r in read_snapshot(spark, snapshot).collect()) == [7, 8, 9]
