@@ -48,6 +48,20 @@ def with_members(df: DataFrame, text: Column, names, prefix: str) -> DataFrame:
     return df.select("*", F.inline(F.array(variant_members(text, names))).alias(*out))
 
 
+def stands_alone(text: Column, kind: str) -> Column:
+    """True when ``text`` is one JSON value of a kind ('OBJECT' or 'ARRAY') and nothing else.
+
+    The parser stops where a value ends and ignores what follows.  Text that
+    reads as one list element and as one member value cannot hold more than
+    the value: what closes or continues a list breaks an object, and the other
+    way round.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", PARSE_OPTIONS)
+    member = variant_members(F.concat(F.lit('{"v":'), text, F.lit(',"w":0}')), ("w",))
+    return ((F.size(listed) == 2) & F.startswith(F.schema_of_variant(F.get(listed, F.lit(0))), F.lit(kind))
+            & member[CORRUPT].isNull() & member["w"].isNotNull())
+
+
 def is_object_text(text: Column, corrupt: Column) -> Column:
     """True when ``text`` is exactly one JSON object, white space around it aside,
     given the corrupt-record column of its parse.
@@ -56,11 +70,8 @@ def is_object_text(text: Column, corrupt: Column) -> Column:
     """
     bare = F.btrim(text, F.lit(JSON_SPACE_CHARS))
     shaped = corrupt.isNull() & bare.startswith("{") & bare.endswith("}")
-    # An object with one closing brace ends at it.  With more braces there may
-    # be text behind the object, which shows when it is parsed inside a list.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", PARSE_OPTIONS)
-    alone = (F.size(listed) == 2) & F.startswith(F.schema_of_variant(F.get(listed, F.lit(0))), F.lit("OBJECT"))
-    ends_once = F.when(F.instr(bare, "}") == F.length(bare), True).otherwise(alone)
+    # An object with one closing brace ends at it; with more there may be text behind it.
+    ends_once = F.when(F.instr(bare, "}") == F.length(bare), True).otherwise(stands_alone(text, "OBJECT"))
     # The parser also takes spellings of infinity that JSON feeds do not use.
     bare_tokens = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
     odd_number = F.when(F.rlike(text, F.lit(r"[+]Inf|INF")), F.rlike(bare_tokens, F.lit(r"[+]Inf|INF"))).otherwise(False)

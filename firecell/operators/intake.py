@@ -28,8 +28,9 @@ def judge_stream_records(records: DataFrame, bounds: dict | None = None, keep: t
         F.col("data").alias("raw"), "arrival_ts", *READING_FIELDS, "reason", "ts", *keep)
 
 
-def judge_agent_lines(lines: DataFrame, bounds: dict | None = None) -> DataFrame:
-    """Unwrap collector lines and judge the reading text inside.
+def judge_agent_lines(lines: DataFrame, bounds: dict | None = None, keep: tuple = ()) -> DataFrame:
+    """Unwrap collector lines and judge the reading text inside.  ``keep`` may
+    name ``file_name``, ``line_no`` and ``envelope_ok`` to carry along.
 
     A line that is not a valid envelope is 'malformed'; ``record_ref`` is
     ``file_name:line_no`` and ``arrival_ts`` is null.
@@ -42,4 +43,4 @@ def judge_agent_lines(lines: DataFrame, bounds: dict | None = None) -> DataFrame
         F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string")).alias("record_ref"),
         F.col("line").alias("raw"), F.lit(None).cast("timestamp").alias("arrival_ts"),
         *READING_FIELDS, reason.alias("reason"),
-        F.when(F.col("envelope_ok"), F.col("ts")).alias("ts"))
+        F.when(F.col("envelope_ok"), F.col("ts")).alias("ts"), *keep)

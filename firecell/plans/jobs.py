@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firecell.operators.intake import judge_agent_lines, judge_stream_records
+from firecell.operators.readings import with_date_parts
+from firecell.operators.recovery import accepted_table, quarantine_table, recover
 from firecell.operators.rollup import roll_up
-from firecell.schemas import RECORD_KEY
+from firecell.schemas import DATE_PARTS, RECORD_KEY
 from firecell.session import configure, scratch_path
 from firecell.sinks.parquet import write_quarantine
 from firecell.sinks.snapshot import read_snapshot
@@ -25,6 +27,7 @@ from firecell.streaming.alert_job import current_alerts, run_alert_stream
 from firecell.streaming.archive_job import ARCHIVE_COLUMNS, run_raw_archive
 from firecell.streaming.day_state import current_day_summary, run_day_summary_stream
 from firecell.streaming.ledger import DeliveryLedger, run_delivery_ledger
+from firecell.streaming.log_job import log_progress, run_log_intake
 from firecell.streaming.profile_job import run_batch_profile_stream
 from firecell.streaming.snapshot_job import run_snapshot_stream
 from firecell.streaming.summary_job import (read_summary_output, run_agent_summary_stream, run_summary_stream,
@@ -166,6 +169,37 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                       "first_record")
 
 
+def judged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct stream record and every collector line, judged."""
+    configure(spark)
+    # Records are judged before copies are removed, so that the text is parsed where it is read.
+    records = spread(read_table(spark, data_dir, "sensor_stream").select(*RECORD_KEY, "arrival_ts", "data"))
+    lines = spread(read_table(spark, data_dir, "agent_log_lines").select("file_name", "line_no", "line"))
+    return judge_stream_records(records).dropDuplicates(["record_ref"]).unionByName(judge_agent_lines(lines))
+
+
+def quarantine_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the rejected records of both sources and return the readings recovered."""
+    base = scratch_path(spark, "recovery")
+    accepted, quarantine = accepted_table(base + "/accepted"), quarantine_table(base + "/quarantine")
+    judged = judged_records(spark, data_dir).persist()
+    accepted.append(with_date_parts(judged.where("reason IS NULL")), 0)
+    quarantine.append(judged.where("reason IS NOT NULL"), 0)
+    judged.unpersist()
+    recover(quarantine, accepted)
+    return accepted.read(spark).where("reason IS NOT NULL").drop("batch_id", *DATE_PARTS)
+
+
+def log_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every collector line once and return how far each log file has been read."""
+    configure(spark)
+    base = scratch_path(spark, "log-intake")
+    with _bounded_run(spark):
+        query = run_log_intake(table_stream(spark, data_dir, "agent_log_lines"), base + "/intake", base + "/checkpoint", UNTIL_READ)
+    _finish(query)
+    return log_progress(spark, base + "/intake")
+
+
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record of the stream (distinct) and the collector log, with its reason,
     as stored in a quarantine table of its own."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firecell.operators.audit import audit_summaries
 from firecell.operators.diagnostics import late_arrival_partitions as late_days_of
 from firecell.operators.intake import judge_agent_lines
 from firecell.operators.readings import with_date_parts, with_ffwi, with_region
@@ -16,6 +17,7 @@ from firecell.schemas import DATE_PARTS, READING_FIELDS, SUMMARY_COLUMNS, SUMMAR
 from firecell.session import configure, scratch_path, shared_dir
 from firecell.sinks.parquet import replace_days
 from firecell.sources.tables import read_table, spread
+from firecell.streaming.arrival_job import select_days
 
 
 def scored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +34,13 @@ def region_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_days(spark: SparkSession, rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Replace the days of ``rows`` in the summary table at ``path`` (default: a new one) and return them."""
     path = path or scratch_path(spark, name)
-    replace_days(rows, path)
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+    rows = rows.persist()
+    try:
+        days = [tuple(r) for r in rows.select(*DATE_PARTS).distinct().collect()]
+        replace_days(rows, path)
+    finally:
+        rows.unpersist()
+    return select_days(spark.read.schema(SUMMARY_SCHEMA).parquet(path), days) if days else spark.createDataFrame([], SUMMARY_SCHEMA)
 
 
 def region_summary_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +90,11 @@ def all_sources_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(with_date_parts(with_region(with_ffwi(pooled_readings(spark, data_dir)))))
 
 
+def summary_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells and days whose stored summaries are missing, unfounded, impossible or fine."""
+    return audit_summaries(scored_readings(spark, data_dir), read_table(spark, data_dir, "weather_summary"))
+
+
 def late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_days_of(with_date_parts(valid_reading_rows(spark, data_dir)))
 

@@ -58,3 +58,9 @@ DEFAULT_BOUNDS = {
 
 # Reasons a record is set aside, in the order they are tested.
 REJECT_REASONS = ("malformed", "missing_measurement", "out_of_range", "bad_timestamp")
+
+# Accepted readings by day; ``reason`` is the original one of recovered readings, else null.
+ACCEPTED_SCHEMA = ("source string, record_ref string, reason string, ts timestamp, latitude double, longitude double, "
+                   "temperature double, humidity double, windSpeed double, batch_id bigint, year int, month int, day int")
+# Rejected records by source.
+QUARANTINE_SCHEMA = "record_ref string, raw string, reason string, arrival_ts timestamp, batch_id bigint, source string"

@@ -77,24 +77,29 @@ class BatchTable:
         replace_text(spark, self.progress, f"{batch_id} {batch_id}")
         return True
 
-    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
+    def add(self, rows: DataFrame) -> None:
+        """Store rows that belong to no batch of their own."""
+        self._save(rows.select(*self.columns), self.path, "append")
+
+    def _save(self, rows: DataFrame, path: str, mode: str, extent: str = "dynamic") -> None:
         # Few files a partition; adaptive execution splits one too large for a task.
-        (rows.hint("rebalance", *self.partition).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", *self.partition).write.mode(mode).option("partitionOverwriteMode", extent)
          .partitionBy(*self.partition).parquet(path))
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Exchange the partitions that ``rows`` holds for these rows."""
+    def rewrite(self, rows: DataFrame, whole: bool = False) -> None:
+        """Exchange the partitions that ``rows`` holds, or the ``whole`` table, for these rows."""
         spark = rows.sparkSession
         staged = f"{self.path}-rewrite/{uuid.uuid4().hex}"
         self._save(rows, staged, "error")
-        replace_text(spark, self.pending, staged)
+        replace_text(spark, self.pending, f"{'static' if whole else 'dynamic'} {staged}")
         self.finish_rewrite(spark)
 
     def finish_rewrite(self, spark: SparkSession) -> None:
         """Complete an exchange that was stored but not carried out."""
-        staged = read_text(spark, self.pending)
-        if staged:
-            self._save(spark.read.schema(self.schema).parquet(staged).select(*self.columns), self.path, "overwrite")
+        pending = read_text(spark, self.pending)
+        if pending:
+            extent, staged = pending.split(" ", 1)
+            self._save(spark.read.schema(self.schema).parquet(staged).select(*self.columns), self.path, "overwrite", extent)
             replace_text(spark, self.pending, "")
 
     def compact(self, spark: SparkSession, file_bytes: int = FILE_BYTES) -> int:

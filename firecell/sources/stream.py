@@ -16,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firecell.files import exists, read_text, replace_text
 from firecell.schemas import AGENT_LINE_SCHEMA
 from firecell.session import shared_dir
+from firecell.sinks.snapshot import read_snapshot, refresh_snapshot
+
+# How far each log file has been read.
+LOG_PROGRESS = "file_name string, bytes bigint, lines bigint"
 
 # Connector column spellings for each normalised column, first match wins.
 _ALIASES = {
@@ -100,9 +105,9 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     return exploded.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
 
 
-def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every line with its file, the file's listed size, and the block it was read in."""
-    return spark.read.text(folder, lineSep="\n").select(
+    return spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"))
@@ -132,21 +137,40 @@ def read_agent_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return _number_lines(_log_lines(spark, folder)).select("file_name", "line_no", "line")
 
 
-def take_new_log_lines(spark: SparkSession, folder: str, taken: str) -> None:
+def take_new_log_lines(spark: SparkSession, folder: str, taken: str) -> int:
     """Append to the table ``taken`` the log lines that it does not hold yet.
 
     Run it again whenever the logs may have grown: each line is taken once,
-    also after a run that stopped midway.  A last line without a line break is
-    still being written and waits for a later run.  The table can be read as a
-    stream, which sees the new lines as new files.
+    also after a run that stopped midway.  How far each log was read is kept
+    beside the table, and logs that have not grown since are not opened.  A
+    last line without a line break is still being written and waits for a
+    later run.  The table can be read as a stream, which sees the new lines as
+    new files.  Returns how many logs were read.
     """
     shared_dir(spark)
+    taken = taken.rstrip("/")
+    progress, begun = taken + "-progress", taken + "-begun"
+    known = read_snapshot(spark, progress) if exists(spark, progress) else spark.createDataFrame([], LOG_PROGRESS)
+    listed = spark.read.format("binaryFile").load(folder).select(F.col("path").alias("file_name"), F.col("length").alias("size"))
+    grown = (listed.join(known, "file_name", "left").where("size > coalesce(bytes, 0)").select("file_name").collect())
+    if not grown:
+        return 0
     # The logs may grow while they are read, so all steps use one reading.
-    lines = _number_lines(_log_lines(spark, folder).checkpoint())
-    ended = lines.where("line_no < _lines OR _bytes <= _size").select("file_name", "line_no", "line")
+    lines = _number_lines(_log_lines(spark, [r.file_name for r in grown]).checkpoint())
+    ended = lines.where("line_no < _lines OR _bytes <= _size").join(known.select("file_name", "lines"), "file_name", "left")
+    new = ended.where("line_no > coalesce(lines, 0)").select("file_name", "line_no", "line")
     spark.createDataFrame([], AGENT_LINE_SCHEMA).write.mode("ignore").parquet(taken)
-    known = spark.read.schema(AGENT_LINE_SCHEMA).parquet(taken).select("file_name", "line_no")
-    ended.join(known, ["file_name", "line_no"], "left_anti").write.mode("append").parquet(taken)
+    if read_text(spark, begun):
+        # The last run stopped between storing its lines and noting how far it had read.
+        stored = spark.read.schema(AGENT_LINE_SCHEMA).parquet(taken).select("file_name", "line_no")
+        new = new.join(stored, ["file_name", "line_no"], "left_anti")
+    replace_text(spark, begun, "begun")
+    new.write.mode("append").parquet(taken)
+    read = (lines.groupBy("file_name").agg(F.max("_size").alias("bytes"), F.max(
+        F.when(F.expr("line_no < _lines OR _bytes <= _size"), F.col("line_no")).otherwise(0)).alias("lines")))
+    refresh_snapshot(known.join(read, "file_name", "left_anti").unionByName(read), progress)
+    replace_text(spark, begun, "")
+    return len(grown)
 
 
 def stream_agent_log_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from firecell.operators.readings import with_date_parts, with_ffwi, with_region
 from firecell.schemas import DATE_PARTS, RECORD_KEY
 from firecell.session import configure
 from firecell.sinks.batches import BatchTable
+from firecell.sources.tables import spread
 from firecell.streaming.common import start
 from firecell.streaming.ledger import DeliveryLedger
 
@@ -57,7 +58,7 @@ class AlertBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = configure(batch.sparkSession)
-        judged = judge_stream_records(batch, keep=RECORD_KEY).drop("raw", "source", "record_ref").persist()
+        judged = judge_stream_records(spread(batch), keep=RECORD_KEY).drop("raw", "source", "record_ref").persist()
         try:
             fresh = self.ledger.fresh(judged, batch_id) if self.ledger else judged
             self.hours.append(hourly_scores(fresh), batch_id)

@@ -17,16 +17,16 @@ from firecell.operators.intake import judge_agent_lines, judge_stream_records
 from firecell.operators.readings import with_date_parts, with_ffwi, with_region
 from firecell.operators.rollup import SKETCH_COLUMNS, sketch_readings
 from firecell.operators.summary import summarize
-from firecell.schemas import DATE_PARTS, RECORD_KEY
+from firecell.schemas import DATE_PARTS, QUARANTINE_SCHEMA, RECORD_KEY
 from firecell.session import configure
 from firecell.sinks.batches import BatchTable
+from firecell.sources.tables import spread
 from firecell.streaming.common import start
 from firecell.streaming.ledger import DeliveryLedger
 
 COUNTS_SCHEMA = "batch_id bigint, records_in bigint, accepted bigint, rejected bigint, rows_out bigint"
 BATCH_SUMMARY_SCHEMA = ("batch_id bigint, region string, MedianWindSpeed double, MedianTemperature double, "
                         "MedianHumidity double, AverageFFWI double, year int, month int, day int")
-QUARANTINE_SCHEMA = "record_ref string, raw string, reason string, arrival_ts timestamp, batch_id bigint, source string"
 SKETCH_SCHEMA = f"batch_id bigint, region string, {SKETCH_COLUMNS}, year int, month int, day int"
 
 
@@ -68,7 +68,7 @@ class SummaryBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> list[tuple]:
         """Write one batch; returns the days its summaries belong to."""
         spark = configure(batch.sparkSession)
-        judged = self.judge(batch).persist()
+        judged = self.judge(spread(batch)).persist()
         fresh = None
         try:
             records_in = judged.count()
