@@ -7,7 +7,8 @@ the background model does has a negative difference.
 The counts are never in one place.  Documents are dealt into chunks; each chunk
 sends its distinct words and pairs, ordered by hash and cut into ranges, and
 gets back their counts over the whole corpus in the same order.  A word or pair
-is sent once per chunk, however common it is.
+is sent once per chunk, however common it is, and ranges of which a chunk has
+nothing are not exchanged, so that the exchange grows with the text.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 
 from firecell.llm.session import prepare
 from firecell.llm.words import Words, sequences, words_of
+from firecell.session import scratch_path
 
 PAIR_WEIGHT = 0.5
 # Text in one chunk, about.
 CHUNK_BYTES = 8 << 20
 # Hash ranges are halved until one serves at most this much text, and there are
 # 2 ** LEAST_RANGE_BITS at least.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 32 << 20
 LEAST_RANGE_BITS = 10
 
 
@@ -52,7 +54,7 @@ def _ngrams(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray, np.ndarray, np.n
 
 
 def _count_chunks(docs: DataFrame, target: DataFrame, range_bits: int) -> DataFrame:
-    """A row per chunk and hash range, also if empty: the chunk's n-grams with their counts in it."""
+    """A row per chunk and hash range it has n-grams of: these with their counts in it."""
     starts = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
     names = ["part", "chunk", "keys", "target", "background"]
 
@@ -65,8 +67,9 @@ def _count_chunks(docs: DataFrame, target: DataFrame, range_bits: int) -> DataFr
         mine = np.repeat([bool(own) or i in listed for i, own in zip(ids, rows["in_target"].to_pylist())], np.diff(words.first))
         counts = [np.bincount(at, np.concatenate([x, x[follows]]), len(keys)).astype(np.int64) for x in (mine, np.ones_like(mine))]
         cuts = np.append(np.searchsorted(keys, starts), len(keys))
-        packed = [pa.array([_packed(x[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for x in (keys, *counts)]
-        return pa.table([pa.array(np.arange(len(starts))), pa.array(np.full(len(starts), rows["chunk"][0].as_py())), *packed], names=names)
+        held = np.flatnonzero(np.diff(cuts))
+        packed = [pa.array([_packed(x[cuts[i]:cuts[i + 1]]) for i in held], pa.binary()) for x in (keys, *counts)]
+        return pa.table([pa.array(held), pa.array(np.full(len(held), rows["chunk"][0].as_py())), *packed], names=names)
 
     return docs.groupBy("chunk").cogroup(target.groupBy("chunk")).applyInArrow(
         count, "part bigint, chunk bigint, keys binary, target binary, background binary")
@@ -94,15 +97,14 @@ def _add_up(counts: DataFrame) -> DataFrame:
                                                     "n_target bigint, n_background bigint, n_distinct bigint")
 
 
-def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-    """Losses of a chunk's documents, given the answers to all its hash ranges."""
+def _score(rows: pa.Table, answers: pa.Table, n_target: int, n_background: int, n_distinct: int) -> pa.Table:
+    """Losses of a chunk's documents, given the answers on its n-grams and the size of both models."""
     words, follows, _, at = _ngrams(rows["text"])
     answers = answers.sort_by("part")
-    n_target, n_background, n_distinct = (sum(answers[c].to_pylist()) for c in ("n_target", "n_background", "n_distinct"))
     n, losses = np.diff(words.first), []
     # Both models weigh as much text, so that smoothing costs them the same.
     for name, weight in (("target", 1.0), ("background", n_target / max(n_background, 1))):
-        counts = np.concatenate([_unpacked(x) for x in answers[name]]) * weight
+        counts = np.concatenate([np.zeros(0), *(_unpacked(x) for x in answers[name])]) * weight
         single, pair = counts[at[:len(follows)]], counts[at[len(follows):]]
         chance = (single + 1) / (n_target + n_distinct)
         before, alone = single[:-1][follows[1:]], chance[follows]
@@ -114,12 +116,12 @@ def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
                     names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: DataFrame | None = None, marked: str | None = None) -> DataFrame:
     """Score each document by how much better the target model predicts it.
 
     Reads ``doc_id`` and ``text``.  The target model learns from the documents
-    whose ``doc_id`` is in ``target`` and from those with a true ``in_target``,
-    if ``docs`` has that column; the background model learns from all.  Returns
+    whose ``doc_id`` is in ``target`` and from those where the boolean column
+    named by ``marked`` is true; the background model learns from all.  Returns
     ``doc_id``, ``n_words``, the mean loss per word under either model in nats,
     and ``difference`` (target loss less background loss; lower is closer to
     the target).  Texts without words have null losses.
@@ -130,10 +132,17 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame | None = None) -
     if target is None:
         target = spark.createDataFrame([], "doc_id bigint")
     doc_id, n_chunks = F.col("doc_id").cast("bigint"), F.lit(1 + size // CHUNK_BYTES)
-    marked = F.col("in_target") if "in_target" in docs.columns else F.lit(False)
-    dealt = docs.select(F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64("text"))), n_chunks).alias("chunk"),
-                        doc_id.alias("doc_id"), "text", marked.alias("in_target"))
+    dealt = docs.select(F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64("text"))), n_chunks).alias("chunk"), doc_id.alias("doc_id"),
+                        "text", (F.col(marked) if marked else F.lit(False)).alias("in_target"))
     listed = target.select(F.pmod(F.xxhash64(doc_id), n_chunks).alias("chunk"), doc_id.alias("doc_id"))
-    answers = _add_up(_count_chunks(dealt, listed, range_bits))
+    path = scratch_path(spark, "ngram-counts")
+    _add_up(_count_chunks(dealt, listed, range_bits)).write.parquet(path)
+    answers = spark.read.parquet(path)
+    sizes = ("n_target", "n_background", "n_distinct")
+    totals = answers.groupBy("part").agg(*(F.max(c).alias(c) for c in sizes)).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in sizes)).first()
+
+    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+        return _score(rows, found, *totals)
+
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double")
+        score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, difference double")

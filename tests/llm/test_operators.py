@@ -270,7 +270,7 @@ def test_domain_difference_prefers_the_target(spark):
     rows = [(i, " ".join(rng.choice("abcdef" if i % 2 else "uvwxyz") for _ in range(50)), i % 2 == 1 if i < 150 else None)
             for i in range(200)] + [(500, None, None), (501, " ", False)]
     got = {r.doc_id: r.difference for r in cross_entropy_difference(
-        spark.createDataFrame(rows, "doc_id bigint, text string, in_target boolean")).collect()}
+        spark.createDataFrame(rows, "doc_id bigint, text string, good boolean"), marked="good").collect()}
     assert max(got[i] for i in range(151, 200, 2)) < min(got[i] for i in range(150, 200, 2)) and got[500] is None is got[501]
 
 
@@ -283,7 +283,7 @@ def test_domain_losses_follow_exact_counts(spark, docs, texts):
             model.update(w + list(zip(w, w[1:])))
     totals = [sum(n for x, n in model.items() if isinstance(x, bytes)) for model in counts]
     distinct = sum(isinstance(x, bytes) for x in counts[1])
-    got = {r.doc_id: r for r in cross_entropy_difference(docs.withColumn("in_target", F.expr("doc_id % 3 = 1"))).collect()}
+    got = {r.doc_id: r for r in cross_entropy_difference(docs.withColumn("good", F.expr("doc_id % 3 = 1")), marked="good").collect()}
     assert len(got) == len(texts)
     for i, text in texts:
         w, losses = (text or "").encode().lower().split(), []
@@ -294,15 +294,25 @@ def test_domain_losses_follow_exact_counts(spark, docs, texts):
                     chances[k] = (weight * model[pair] / max(weight * model[pair[0]], 1) + chances[k]) / 2
             losses.append(-np.log(chances).mean() if w else None)
         assert [got[i].target_loss, got[i].background_loss] == (pytest.approx(losses, rel=1e-9) if w else losses)
-    listed = cross_entropy_difference(docs, docs.where("doc_id % 3 = 1").select("doc_id")).collect()
+    listed = cross_entropy_difference(docs.withColumn("in_target", F.lit(True)), docs.where("doc_id % 3 = 1").select("doc_id")).collect()
     assert {r.doc_id: r for r in listed} == got
 
 
+def test_ngram_exchange_grows_with_the_text(spark):
+    from firecell.llm.domain_score import _count_chunks
+    nobody = spark.createDataFrame([], "chunk bigint, doc_id bigint")
+    rows = []
+    for chunks, range_bits in ((20, 12), (80, 14)):
+        docs = spark.range(chunks).selectExpr("id AS chunk", "id AS doc_id", "concat_ws(' ', sequence(id * 50, id * 50 + 49)) AS text", "false AS in_target")
+        rows.append(_count_chunks(docs, nobody, range_bits).count())
+    assert rows[0] <= 20 * 99 and rows[1] <= 4.2 * rows[0]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert not near_duplicates(none).count() and not cut_repeated_passages(none).count() and not mix_sources(none, [1]).count()
     assert not find_contamination(none, docs.selectExpr("doc_id item_id", "text").where("false")).count()
-    assert not cross_entropy_difference(none.withColumn("in_target", F.lit(True))).count()
+    assert not cross_entropy_difference(none).count()
     assert not identify_language(none, *train(none.withColumn("lang", F.lit("en")))).count()
     assert not link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count()
     assert not score_toxicity(none, train_chain(none.withColumn("toxic", F.lit(1)), ["toxic"]), ["toxic"]).count()
