@@ -6,26 +6,31 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firecell.llm.session import prepare
-from firecell.llm.words import LOWER, pieces, text_bytes
+from firecell.llm.words import pieces
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 
-LETTER = np.zeros(256, dtype=bool)
-LETTER[65:91] = LETTER[97:123] = True
 
 
-def _buckets(data: np.ndarray, offset: np.ndarray) -> Iterator[np.ndarray]:
-    """Bucket of the 2-gram and of the 3-gram starting at each byte.
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All code points of a string column end to end, A-Z in lower case, and
+    where each text begins; null is empty."""
+    texts = texts.fill_null("")
+    offset = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), dtype=np.uint32)
+    return np.where((points >= ord("A")) & (points <= ord("Z")), points + np.uint32(32), points), offset
 
-    N-grams run over the UTF-8 bytes with A-Z in lower case; those that would
-    leave their text go to the extra bucket ``BUCKETS``.
-    """
-    x = LOWER[np.append(data, np.zeros(2, np.uint8))].astype(np.uint32)
+
+def _buckets(points: np.ndarray, offset: np.ndarray) -> Iterator[np.ndarray]:
+    """Bucket of the 2-gram and of the 3-gram starting at each character; those
+    that would leave their text go to the extra bucket ``BUCKETS``."""
+    x = np.append(points, np.zeros(2, np.uint32))
     pairs = x[:-2] * np.uint32(2654435761) + x[1:-1] * np.uint32(2246822519)
     for size, mixed in ((2, pairs), (3, pairs + x[2:] * np.uint32(3266489917) + np.uint32(374761393))):
         found = ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(668265263) >> np.uint32(17)).astype(np.int64)
@@ -41,11 +46,11 @@ def _counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
         for piece in pieces(batches):
-            data, offset = text_bytes(piece.column("text"))
+            points, offset = _characters(piece.column("text"))
             coded = piece.column("lang").dictionary_encode()
             names, n = coded.dictionary.to_pylist(), len(coded.dictionary)
             owner = np.repeat(coded.indices.to_numpy(), np.diff(offset)).astype(np.int64)
-            for found in _buckets(data, offset):
+            for found in _buckets(points, offset):
                 table = np.bincount(owner * (BUCKETS + 1) + found, minlength=n * (BUCKETS + 1))
                 for name, row in zip(names, table.reshape(n, -1)):
                     seen[name] = seen.get(name, 0) + row
@@ -92,13 +97,13 @@ def identify_language(docs: DataFrame, languages: list[str], logs: np.ndarray) -
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table = shared.value
         for piece in pieces(batches):
-            data, offset = text_bytes(piece.column("text"))
+            points, offset = _characters(piece.column("text"))
             totals = np.zeros((piece.num_rows, len(names)))
-            for found in _buckets(data, offset):
+            for found in _buckets(points, offset):
                 for column in range(len(names)):
                     sums = np.concatenate([[0], np.cumsum(table[:, column][found], dtype=np.float64)])
                     totals[:, column] += sums[offset[1:]] - sums[offset[:-1]]
-            letters = np.concatenate([[0], np.cumsum(LETTER[data])])
+            letters = np.concatenate([[0], np.cumsum((points >= ord("a")) & (points <= ord("z")))])
             lettered = letters[offset[1:]] > letters[offset[:-1]]
             for row in np.flatnonzero(~lettered):
                 lettered[row] = any(map(str.isalpha, piece.column("text")[row].as_py() or ""))

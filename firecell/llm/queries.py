@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firecell.llm.contamination import find_contamination
 from firecell.llm.domain_score import cross_entropy_difference
+from firecell.llm.labelled_urls import labelled_urls
 from firecell.llm.language_id import identify_language, train
 from firecell.llm.mixing import mix_sources
 from firecell.llm.near_duplicates import near_duplicates
@@ -84,7 +85,7 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's address."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, labelled_urls(spark))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Judge web addresses by rules, and the rest by a small linear model.
 
 The model is a logistic regression on hashed character n-grams of host and
-path, trained from a short table of labelled addresses.
+path, trained from a small table of labelled addresses.
 """
 
 from __future__ import annotations
@@ -14,21 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Made-up site names of the kinds to keep out (gambling, adult content, drug
-# sales, spam, tracking) and of ordinary sites.  Each stands for its addresses
-# under common prefixes and endings.
-BAD_SITES = ["casino-royal", "win-casino", "casino", "free-bets", "best-bets", "poker-win", "adult-video", "xxx-adult",
-             "adult", "cheap-pills", "pills-online", "cheap-meds", "spam-links", "link-farm", "spam-farm", "seo-spam",
-             "ads-server", "track-ads", "click-track", "ads-track"]
-GOOD_SITES = ["news", "weather", "thinking", "library", "university", "recipes", "museum", "gardening", "history",
-              "forum", "theatre", "nation", "thrones", "heating", "three", "lighthouse", "reading", "thread", "northern",
-              "brother", "thesis", "heather", "thermal", "heron", "other", "smooth", "youth", "thistle", "earth-science",
-              "fifth-theorem", "tension", "thirteenth", "therapist", "there", "thousand", "that-thing", "month"]
-PREFIXES = ["", "www.", "m.", "blog."]
-ENDINGS = [".example.com/en/1201", ".example.org/de/77.html", ".example.net/en/3400/", ".example.net/about"]
-LABELLED_URLS = [(prefix + site + ending, label) for sites, label in ((BAD_SITES, 1), (GOOD_SITES, 0))
-                 for site in sites for prefix in PREFIXES for ending in ENDINGS]
-FEATURES = 1 << 13
+# So many that addresses unlike the labelled ones rarely share a feature with them by chance.
+FEATURES = 1 << 18
 GRAMS = (3, 4)
 
 
@@ -46,8 +33,12 @@ def path_of(url: Column) -> Column:
 def _grams(text: Column, mark: str) -> Column:
     """Character n-grams of a text with its ends marked, tagged by where they come from."""
     ended = F.concat(F.lit("^"), text, F.lit("$"))
-    return F.concat(*(F.transform(F.sequence(F.lit(1), F.greatest(F.length(ended) - n + 1, F.lit(1))),
-                                  lambda i, n=n: F.concat(F.lit(mark), F.substr(ended, i, F.lit(n)))) for n in GRAMS))
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(ended) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substr(ended, i, F.lit(n))))
+
+    return F.concat(*map(of_length, GRAMS))
 
 
 def _features(rows: DataFrame) -> DataFrame:
@@ -65,11 +56,12 @@ def _rule_for(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     return name, verdict
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]],
-               labelled: list[tuple[str, int]] | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: DataFrame) -> DataFrame:
     """Allow or block each address.
 
-    Reads ``page_id`` and ``url``.  ``rules`` is a short list of (``allow`` or
+    Reads ``page_id`` and ``url``; repeated rows are judged alike, each by
+    itself.  The model learns from ``labelled``, a table of some thousand
+    addresses at most with ``url`` and ``label`` (1 for those to keep out).  ``rules`` is a short list of (``allow`` or
     ``block``, host, path prefix); a rule covers subdomains, and the longest
     fitting one decides.  Other addresses are blocked when the model finds
     them more likely bad than not.  A null address, or one without ``://``,
@@ -78,9 +70,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]],
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``bad_score`` and ``verdict``.
     """
-    examples = pages.sparkSession.createDataFrame(labelled or LABELLED_URLS, "address string, label int").select(
-        F.substring_index("address", "/", 1).alias("host"), F.expr("substr(address, instr(address, '/'))").alias("path"),
-        F.col("label").cast("double").alias("label"))
+    examples = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("label").cast("double").alias("label"))
     model = LogisticRegression(regParam=0.002, maxIter=50).fit(_features(examples.coalesce(1)))
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule, ruled = _rule_for(rules)

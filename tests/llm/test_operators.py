@@ -12,6 +12,7 @@ from firecell.llm.chat_format import format_chats, learned_text, read_back, text
 from firecell.llm.components import components
 from firecell.llm.contamination import find_contamination
 from firecell.llm.domain_score import cross_entropy_difference
+from firecell.llm.labelled_urls import labelled_addresses, labelled_urls
 from firecell.llm.language_id import identify_language, train
 from firecell.llm.mixing import mix_sources, shard_rows
 from firecell.llm.near_duplicates import near_duplicates
@@ -244,12 +245,46 @@ def test_mix_meets_targets_and_deals_evenly(spark):
 def test_urls_follow_the_longest_rule(spark):
     urls = ["HTTP://WWW.Site.COM/en/x?q#f", "https://site.com/en/", "http://site.com", "nothing", None, "http://a.net?x://b/c", "x://casino-win.example.org/en/5"]
     rules = [("allow", "com", "/"), ("block", "site.com", "/en/"), ("allow", "www.site.com", "/en/")]
-    got = [tuple(r)[1:4] for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules)
+    got = [tuple(r)[1:4] for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules, labelled_urls(spark))
            .orderBy("page_id").collect()]
     assert got[:6] == [("www.site.com", "/en/x", "www.site.com/en/"), ("site.com", "/en/", "site.com/en/"), ("site.com", "", None),
                        ("", "", None), ("", "", None), ("a.net", "", None)]
 
 
+def test_url_model_on_held_out_addresses(spark):
+    rows = labelled_addresses()
+    # Of every subject, two addresses in eight are kept from the model.
+    held = spark.createDataFrame([(i, *r) for i, r in enumerate(rows) if i % 8 in (2, 5)], "page_id bigint, url string, label int")
+    known = spark.createDataFrame([r for i, r in enumerate(rows) if i % 8 not in (2, 5)], "url string, label int")
+    got = judge_urls(held, [], known).join(held, "page_id").groupBy("label").agg(F.avg((F.col("verdict") == "block").cast("int"))).collect()
+    shares = dict(map(tuple, got))
+    assert shares[1] > 0.8 and shares[0] < 0.05, shares
+    assert judge_urls(held.where("false"), [], known).count() == 0
+
+
+def test_language_by_character_ngrams_equals_plain_bayes(spark):
+    # Made-up texts of four scripts; the plain version keeps every n-gram apart.
+    rng, letters = random.Random(9), {"el": "αβγδεζηθ", "ru": "абвгдежз", "en": "ABCdefgh", "ja": "日本語のテスト文"}
+    rows = [(i, "".join(rng.choice(letters[lang] + " ") for _ in range(rng.randrange(2, 40))), lang) for i, lang in enumerate([*letters] * 30)]
+    rows += [(900, "é", None), (901, "本 b", None), (902, None, "en"), (903, "абв", "ru"), (903, "абв", "ru")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+
+    def grams(text):
+        text = "".join(c.lower() if c.isascii() else c for c in text)
+        return [text[i:i + n] for n in (2, 3) for i in range(len(text) - n + 1)]
+
+    seen = {lang: Counter(g for _, t, own in rows if own == lang for g in grams(t or "")) for lang in letters}
+    names, buckets = sorted(letters), 1 << 15
+    got = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(docs, *train(docs)).collect()}
+    for i, text, _ in rows:
+        if text and any(map(str.isalpha, text)):
+            logs = np.array([sum(np.log((seen[n][g] + 1) / (sum(seen[n].values()) + buckets)) for g in grams(text)) for n in names])
+            share = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
+            assert got[i][0] == names[int(share.argmax())] and got[i][1] == pytest.approx(share.max(), abs=0.02)
+        else:
+            assert got[i] == ("und", 0.0)
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     tables = {t: spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels")}
     docs = tables["documents"]
