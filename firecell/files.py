@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(located)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has made."""
+    located, fs, _ = _located(spark, path)
+    fs.delete(located, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The whole text of a small file, or None when there is no such file."""
     located, fs, _ = _located(spark, path)

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firecell.files import exists, read_text, replace_text
+from firecell.files import exists, read_text, remove_folder, replace_text
 
 # A partition is rewritten when it holds more than twice the files its bytes need.
 FILE_BYTES = 128 << 20
@@ -93,6 +93,7 @@ class BatchTable:
         self._save(rows, staged, "error")
         replace_text(spark, self.pending, f"{'static' if whole else 'dynamic'} {staged}")
         self.finish_rewrite(spark)
+        remove_folder(spark, staged)
 
     def finish_rewrite(self, spark: SparkSession) -> None:
         """Complete an exchange that was stored but not carried out."""
