@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firecell.llm import repeated_passages
 from firecell.llm.chat_format import format_chats, learned_text, read_back, text_part
 from firecell.llm.components import components
 from firecell.llm.contamination import find_contamination
@@ -92,6 +93,20 @@ def test_repeated_passages_match_a_scan(docs, texts):
     assert all(r.text == dict(texts)[r.doc_id] for r in rows if not r.n_removed)
 
 
+@pytest.mark.parametrize("counters", [1 << 20, 64])
+def test_sketch_of_passages_never_underestimates(docs, counters):
+    marked = docs.select("doc_id", "text").withColumn("first_of_text", F.lit(True))
+    rows = repeated_passages._cell_rows(marked, 20, 7)
+    places = Counter()
+    for row in rows.where(f"purpose <> {repeated_passages.COUNT}").collect():
+        places.update(row.cells)
+    estimated = {r.cell for r in repeated_passages._estimated_repeats(rows, counters).collect()}
+    truth = {cell for cell, n in places.items() if n > 1}
+    assert truth and truth <= estimated
+    if counters > 64:
+        assert len(estimated - truth) < len(places) / 100
+
+
 def test_contamination_finds_whole_and_nearly_whole_items(spark, docs, texts):
     item = texts[1][1].split()[:40] if len(texts[1][1].split()) >= 40 else texts[7][1].split()[:40]
     items = [(1, " ".join(item)), (2, "never seen anywhere in these texts at all"), (3, None), (4, "")]
