@@ -54,6 +54,22 @@ def ffwi(temperature, humidity, wind_speed) -> Column:
             .otherwise(clamped))
 
 
+def published_ffwi(temperature, humidity, wind_speed) -> Column:
+    """The published (Fosberg) fire-weather index, clamped to [0, 100].
+
+    It rises as the equilibrium moisture of dead fuel falls.  That moisture has
+    one formula each for dry, medium and humid air.
+    """
+    t, h, w = (_as_col(c).cast("double") for c in (temperature, humidity, wind_speed))
+    moisture = (F.when(h < 10, 0.03229 + 0.281073 * h - 0.000578 * h * t)
+                .when(h <= 50, 2.22749 + 0.160107 * h - 0.01478 * t)
+                .otherwise(21.0606 + 0.005565 * h * h - 0.00035 * h * t - 0.483199 * h))
+    x = moisture / 30
+    damping = 1 - 2 * x + 1.5 * x * x - 0.5 * x * x * x
+    index = damping * F.sqrt(1 + w * w) / WIND_DIVISOR
+    return F.greatest(F.lit(0.0), F.least(index, F.lit(SCORE_MAX)))
+
+
 # The same score as a SQL function body, for ``ffwi(temperature, humidity, windSpeed)``.
 FFWI_SQL_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION ffwi(temperature DOUBLE, humidity DOUBLE, windSpeed DOUBLE)

@@ -25,6 +25,7 @@ from firecell.sources.stream import table_stream
 from firecell.sources.tables import read_table, spread
 from firecell.streaming.alert_job import current_alerts, run_alert_stream
 from firecell.streaming.archive_job import ARCHIVE_COLUMNS, run_raw_archive
+from firecell.streaming.conditions_job import current_conditions, run_conditions_stream
 from firecell.streaming.day_state import current_day_summary, run_day_summary_stream
 from firecell.streaming.ledger import DeliveryLedger, run_delivery_ledger
 from firecell.streaming.log_job import log_progress, run_log_intake
@@ -110,6 +111,16 @@ def fire_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_alerts(spark, base + "/alerts")
 
 
+def current_conditions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's latest plausible reading with its score, after the whole stream has been read."""
+    configure(spark)
+    base = scratch_path(spark, "conditions")
+    with _bounded_run(spark):
+        query = run_conditions_stream(table_stream(spark, data_dir, "sensor_stream"), base + "/conditions", base + "/checkpoint", UNTIL_READ)
+    _finish(query)
+    return current_conditions(spark, base + "/conditions")
+
+
 def delivery_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, deliveries and redelivered records per arrival date and shard, from the ledger of the whole stream."""
     configure(spark)

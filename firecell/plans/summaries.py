@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firecell.functions.ffwi import published_ffwi
 from firecell.operators.audit import audit_summaries
 from firecell.operators.diagnostics import late_arrival_partitions as late_days_of
 from firecell.operators.intake import judge_agent_lines
@@ -95,6 +96,15 @@ def summary_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_summaries(scored_readings(spark, data_dir), read_table(spark, data_dir, "weather_summary"))
 
 
+def published_index_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid cell and UTC day: the mean of the feed's score beside that of the
+    published index, to see where the simplified score misleads."""
+    scored = scored_readings(spark, data_dir).where("ffwi IS NOT NULL")
+    return scored.groupBy("region", *DATE_PARTS).agg(
+        F.count(F.lit(1)).alias("readings"), mean_ffwi(),
+        F.avg(published_ffwi("temperature", "humidity", "windSpeed")).alias("PublishedFFWI"))
+
+
 def late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_days_of(with_date_parts(valid_reading_rows(spark, data_dir)))
 
