@@ -27,8 +27,9 @@ ROWS_PER_BAND = 4
 MISS_CHANCE = 1e-7
 # Shingles looked up on the ring at once, which bounds memory for long texts.
 LOOKUP = 1 << 15
-# Documents of one group compared with each other in one step.
+# Documents of one group compared with each other in one step, and their shingles.
 BLOCK = 128
+BLOCK_SHINGLES = 1 << 20
 
 
 def band_count(percent: int) -> int:
@@ -111,17 +112,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links_across(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents of one group that are still in different components.
 
-    ``groups`` has ``hub``, ``id`` and ``component``.  Each group is cut into
-    blocks of about ``BLOCK`` documents; blocks of documents outside the
+    ``groups`` has ``hub``, ``id``, ``n_shingles`` and ``component``.  Each group is
+    cut into blocks of about ``BLOCK`` documents, or fewer long ones; blocks of documents outside the
     group's largest component meet all its blocks, and only confirmed links
     leave a task.
     """
-    sizes = groups.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = groups.groupBy("hub", "component").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"))
+    blocks_of = F.ceil(F.greatest(F.sum("size") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES))
     split = (sizes.groupBy("hub").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
-                                      F.sum("size").alias("size"), F.count(F.lit(1)).alias("parts"))
+                                      blocks_of.alias("blocks"), F.count(F.lit(1)).alias("parts"))
              .where("parts > 1").drop("parts"))
     rows = settled(groups.join(split, "hub").join(sets, "id")
-                   .withColumn("block", F.expr(f"pmod(xxhash64(id), ceil(size / {BLOCK}))")))
+                   .withColumn("block", F.expr("pmod(xxhash64(id), blocks)")))
     member = F.struct("id", "component", "shingles")
     blocks = rows.groupBy("hub", "largest", "block").agg(F.collect_list(member).alias("all"))
     outside = rows.where("component <> largest").groupBy("hub", "block").agg(F.collect_list(member).alias("outside"))
@@ -179,12 +182,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signed_docs = settled(_signatures(docs, size, percent))
     same = ["set_a", "set_b", "n_shingles"]
     filled = signed_docs.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    members = settled(signed_docs.drop("bands").join(classes, same, "left"))
+    # A class may hold a large part of all documents.  Its members meet the class
+    # by share, so that they are looked up in as many tasks as there are.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.when(F.col("doc_id").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.lit(tasks))).alias("share")
+    shares = filled.groupBy(*same, share).agg(F.min("doc_id").alias("class_id"))
+    classes = shares.groupBy(*same).agg(F.min("class_id").alias("class_id"))
+    members = settled(signed_docs.select("doc_id", *same, share)
+                      .join(shares.drop("class_id").join(classes, same), [*same, "share"], "left").drop("share"))
 
     firsts = members.where("doc_id = class_id").select("doc_id", *same)
     banded = (filled.join(firsts, ["doc_id", *same], "left_semi")
-              .select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")))
+              .select(F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("band")))
     hubs = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     crowded = settled(banded.join(hubs.select("band", "hub"), "band"))
 
@@ -194,8 +203,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = settled(_confirmed(to_hub, sets, percent))
     found = components(links)
 
-    groups = (crowded.select("hub", "id").distinct().join(found, F.col("id") == found.node, "left")
-              .select("hub", "id", F.coalesce("component", "id").alias("component")))
+    groups = (crowded.select("hub", "id", "n_shingles").distinct().join(found, F.col("id") == found.node, "left")
+              .select("hub", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
     more = settled(_links_across(groups, sets, percent))
     if not more.isEmpty():
         found = components(links.unionByName(more))
