@@ -12,6 +12,7 @@ from firecell.operators.intake import judge_agent_lines
 from firecell.operators.readings import with_date_parts, with_ffwi, with_region
 from firecell.operators.summary import (lower_medians_from_counts, mean_ffwi, median_columns, ranged_counts,
                                        summarize, value_counts)
+from firecell.operators.weather_map import map_scores
 from firecell.plans.readings import valid_reading_rows
 from firecell.functions.timestamps import utc_date, utc_hour
 from firecell.schemas import DATE_PARTS, READING_FIELDS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
@@ -105,6 +106,11 @@ def published_index_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(published_ffwi("temperature", "humidity", "windSpeed")).alias("PublishedFFWI"))
 
 
+def fire_weather_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the score of every grid cell within 25 km of a sensor, estimated from the sensors around it."""
+    return map_scores(scored_readings(spark, data_dir), radius_km=25.0)
+
+
 def late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_days_of(with_date_parts(valid_reading_rows(spark, data_dir)))
 
