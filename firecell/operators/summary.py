@@ -14,6 +14,9 @@ target rank is sorted.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,17 +51,6 @@ def summarize(df: DataFrame, by_day: bool = True, extra_keys=(), accuracy: int =
     return out.select(*cols)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    out = left.join(right, cond, how)
-    for k in keys:
-        out = out.drop(right[k])
-    return out
-
-
 def value_counts(df: DataFrame, keys, value_cols) -> DataFrame:
     """Rows per (group, measure, value) for each of ``value_cols``; nulls skipped.
 
@@ -100,14 +92,22 @@ def lower_medians_from_counts(ranged: DataFrame, keys, measures) -> DataFrame:
                  .withColumn("n", F.sum("slice_n").over(whole))
                  .withColumn("k", F.ceil(F.col("n") / F.lit(2)))
                  .filter((F.col("before") < F.col("k")) & (F.col("before") + F.col("slice_n") >= F.col("k"))))
-    target = _null_safe_join(ranged, per_slice.select(*gk, "slice", "before", "n", "k"), gk + ["slice"])
-    running = Window.partitionBy(*gk).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = per_slice.select(*(F.col(c).alias(f"_{c}") for c in gk + ["slice"]), "before", "n", "k")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in gk + ["slice"]]
+    # There is a row per group on this side too, so it must not be broadcast.
+    target = ranged.join(found.hint("merge"), reduce(and_, same))
+    running = Window.partitionBy(*gk, "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (target
             .withColumn("rank_to", F.col("before") + F.sum("c").over(running))
             .filter((F.col("rank_to") >= F.col("k")) & (F.col("rank_to") - F.col("c") < F.col("k")))
             .select(*keys, "measure", "value", "n"))
 
 
+def of_measure(measure: str, column: str):
+    """The value of ``column`` in a group's only row for ``measure``."""
+    return F.max(F.when(F.col("measure") == measure, F.col(column)))
+
+
 def exact_lower_medians(spark: SparkSession, df: DataFrame, keys, value_cols,
                         slices: int | None = None) -> DataFrame:
     """Exact ceil(n/2)-th smallest of each value column per group of ``keys``.
@@ -120,7 +120,5 @@ def exact_lower_medians(spark: SparkSession, df: DataFrame, keys, value_cols,
     keys, value_cols = list(keys), list(value_cols)
     ranged = ranged_counts(spark, value_counts(df, keys, value_cols), keys, slices)
     picked = lower_medians_from_counts(ranged, keys, value_cols)
-    wide = picked.groupBy(*keys).pivot("measure", value_cols).agg(F.first("value"))
-    sizes = (ranged.filter(F.col("measure") == value_cols[0])
-             .groupBy(*keys).agg(F.sum("c").alias("n")))
-    return _null_safe_join(sizes, wide, keys)
+    wide = picked.groupBy(*keys).agg(of_measure(value_cols[0], "n").alias("n"), *(of_measure(c, "value").alias(c) for c in value_cols))
+    return wide.filter(F.col("n").isNotNull())

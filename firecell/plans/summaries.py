@@ -10,8 +10,8 @@ from firecell.operators.audit import audit_summaries
 from firecell.operators.diagnostics import late_arrival_partitions as late_days_of
 from firecell.operators.intake import judge_agent_lines
 from firecell.operators.readings import with_date_parts, with_ffwi, with_region
-from firecell.operators.summary import (lower_medians_from_counts, mean_ffwi, median_columns, ranged_counts,
-                                       summarize, value_counts)
+from firecell.operators.summary import (MEDIAN_COLUMNS, lower_medians_from_counts, mean_ffwi, median_columns, of_measure,
+                                       ranged_counts, summarize, value_counts)
 from firecell.operators.weather_map import map_scores
 from firecell.plans.readings import valid_reading_rows
 from firecell.functions.timestamps import utc_date, utc_hour
@@ -63,20 +63,11 @@ def exact_region_day_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = value_counts(scored_readings(spark, data_dir), keys, measures + ["ffwi"])
     ranged = ranged_counts(spark, counts, keys)
     picked = lower_medians_from_counts(ranged, keys, measures)
-    medians = picked.groupBy(*keys).pivot("measure", measures).agg(F.first("value"))
-    stats = ranged.groupBy(*keys).agg(
-        F.sum(F.when(F.col("measure") == "windSpeed", F.col("c"))).alias("n"),
-        (F.sum(F.when(F.col("measure") == "ffwi", F.col("value") * F.col("c")))
-         / F.sum(F.when(F.col("measure") == "ffwi", F.col("c")))).alias("AverageFFWI"))
-    cond = None
-    for k in keys:
-        c = stats[k].eqNullSafe(medians[k])
-        cond = c if cond is None else cond & c
-    joined = stats.join(medians, cond, "left")
-    return joined.select(*[stats[k] for k in keys], F.col("n").cast("bigint").alias("n"),
-                         F.col("windSpeed").alias("MedianWindSpeed"),
-                         F.col("temperature").alias("MedianTemperature"),
-                         F.col("humidity").alias("MedianHumidity"), "AverageFFWI")
+    scores = ranged.filter(F.col("measure") == "ffwi").groupBy(*keys).agg(
+        F.lit("ffwi").alias("measure"), (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("value"), F.sum("c").alias("n"))
+    return picked.unionByName(scores).groupBy(*keys).agg(
+        of_measure("windSpeed", "n").alias("n"), *(of_measure(source, "value").alias(name) for name, source in MEDIAN_COLUMNS),
+        of_measure("ffwi", "value").alias("AverageFFWI"))
 
 
 def pooled_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,13 @@ def test_exact_medians_of_a_large_group_spread_over_slices(spark):
     assert (row.n, row.v) == (10001, 5000.0)
 
 
+def test_exact_medians_broadcast_no_groups(spark):
+    df = spark.range(3000).select((F.col("id") % 1000).alias("g"), F.col("id").cast("double").alias("v"))
+    medians = exact_lower_medians(spark, df, ["g"], ["v"], 4)
+    assert {(r.g, r.n, r.v) for r in medians.collect()} == {(g, 3, 1000.0 + g) for g in range(1000)}
+    assert "Broadcast" not in medians._jdf.queryExecution().executedPlan().toString()
+
+
 def test_counts_and_preview(spark):
     df = spark.range(100).withColumn("v", F.col("id") % 7)
     observed, obs = with_counts(df, "rows_in_test")
