@@ -17,7 +17,7 @@ from firecell.operators.intake import judge_agent_lines, judge_stream_records
 from firecell.operators.readings import with_date_parts
 from firecell.operators.recovery import accepted_table, quarantine_table, recover
 from firecell.operators.rollup import roll_up
-from firecell.schemas import DATE_PARTS, RECORD_KEY
+from firecell.schemas import DATE_PARTS, MEASUREMENTS, RECORD_KEY
 from firecell.session import configure, scratch_path
 from firecell.sinks.parquet import write_quarantine
 from firecell.sinks.snapshot import read_snapshot
@@ -181,21 +181,29 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct stream record and every collector line, judged."""
+    """Every delivered stream record and every collector line, judged; raw text only of the rejected ones."""
     configure(spark)
-    # Records are judged before copies are removed, so that the text is parsed where it is read.
     records = spread(read_table(spark, data_dir, "sensor_stream").select(*RECORD_KEY, "arrival_ts", "data"))
     lines = spread(read_table(spark, data_dir, "agent_log_lines").select("file_name", "line_no", "line"))
-    return judge_stream_records(records).dropDuplicates(["record_ref"]).unionByName(judge_agent_lines(lines))
+    return judge_stream_records(records).unionByName(judge_agent_lines(lines)).withColumn(
+        "raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of stream records that were delivered more than once."""
+    return rows.where("source = 'stream'").dropDuplicates(["source", "record_ref"]).unionByName(rows.where("source = 'agent'"))
 
 
 def quarantine_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the rejected records of both sources and return the readings recovered."""
     base = scratch_path(spark, "recovery")
     accepted, quarantine = accepted_table(base + "/accepted"), quarantine_table(base + "/quarantine")
-    judged = judged_records(spark, data_dir).persist()
-    accepted.append(with_date_parts(judged.where("reason IS NULL")), 0)
-    quarantine.append(judged.where("reason IS NOT NULL"), 0)
+    readings = ["source", "record_ref", "ts", "latitude", "longitude", *MEASUREMENTS]
+    judged = judged_records(spark, data_dir).select(*readings, "raw", "reason", "arrival_ts").persist()
+    # Most records are accepted; without texts, their copies are found by hashing instead of sorting.
+    good = _without_copies(judged.where("reason IS NULL").select(*readings))
+    accepted.append(with_date_parts(good).withColumn("reason", F.lit(None).cast("string")), 0)
+    quarantine.append(_without_copies(judged.where("reason IS NOT NULL").select("source", "record_ref", "raw", "reason", "arrival_ts")), 0)
     judged.unpersist()
     recover(quarantine, accepted)
     return accepted.read(spark).where("reason IS NOT NULL").drop("batch_id", *DATE_PARTS)

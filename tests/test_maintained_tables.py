@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from firecell.operators import recovery
 from firecell.operators.recovery import accepted_table, quarantine_table, recover
 from firecell.operators.rollup import roll_up
 from firecell.plans import jobs, summaries, tables
@@ -247,6 +248,18 @@ def test_recovery_repairs_what_loses_nothing(spark, scratch):
     assert {r.temperature for r in accepted.read(spark).collect()} == {60.0, 61.5}
 
 
+def test_repairs_are_dealt_to_every_core(spark, scratch, monkeypatch):
+    tasks, repair = [], recovery.repaired_readings
+    monkeypatch.setattr(recovery, "repaired_readings", lambda rows: tasks.append(rows.rdd.glom().filter(len).count()) or repair(rows))
+    accepted, quarantine = accepted_table(os.path.join(scratch, "a")), quarantine_table(os.path.join(scratch, "q"))
+    # Made-up faulty records, stored as one file.
+    rows = [(str(i), f"[{json.dumps(GOOD)}]", "malformed", None, 0, "stream") for i in range(400)]
+    quarantine.append(spark.createDataFrame(rows, quarantine.schema), 0)
+    recover(quarantine, accepted)
+    assert tasks[0] >= spark.sparkContext.defaultParallelism
+    assert accepted.read(spark).count() == 400 and quarantine.read(spark).isEmpty()
+
+
 def test_recovered_readings_were_rejected_before(spark, small_dir):
     rejected = {(r.source, r.record_ref): r.reason for r in jobs.reject_quarantine(spark, small_dir).collect()}
     got = jobs.quarantine_recovery_job(spark, small_dir).collect()
