@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firecell.llm.session import prepare
-from firecell.llm.words import Words, sequences, words_of
+from firecell.llm.words import sequences, words_of
 from firecell.session import scratch_path
 
 PAIR_WEIGHT = 0.5
@@ -29,6 +29,8 @@ CHUNK_BYTES = 8 << 20
 # 2 ** LEAST_RANGE_BITS at least.
 RANGE_BYTES = 32 << 20
 LEAST_RANGE_BITS = 10
+# N-grams looked up at once.
+LOOKUPS = 1 << 18
 
 
 def _packed(x: np.ndarray) -> bytes:
@@ -41,16 +43,24 @@ def _unpacked(data: pa.Scalar) -> np.ndarray:
     return np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
-def _ngrams(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, which of them follow another in their text, the sorted distinct
-    hashes of words (even) and pairs (odd), and where each word and then each
-    pair stands among those."""
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The first word of each text, which words follow another in their text, the
+    sorted distinct hashes of words (even) and pairs (odd), and where each word
+    and then each pair stands among those."""
     words = words_of(pa.concat_arrays(texts.chunks), lower=True)
-    follows = np.ones(len(words.hashes), dtype=bool)
-    follows[words.first[:-1][np.diff(words.first) > 0]] = False
-    pairs = sequences(words.hashes, 2)[follows[1:]] | np.uint64(1)
-    keys, at = np.unique(np.concatenate([words.hashes >> np.uint64(1) << np.uint64(1), pairs]), return_inverse=True)
-    return words, follows, keys, at
+    first, hashes = words.first, words.hashes
+    del words
+    follows = np.ones(len(hashes), dtype=bool)
+    follows[first[:-1][np.diff(first) > 0]] = False
+    grams = np.concatenate([hashes >> np.uint64(1) << np.uint64(1), sequences(hashes, 2)[follows[1:]] | np.uint64(1)])
+    del hashes
+    keys = np.sort(grams)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+    # Looked up in steps: sorting with places takes several times the memory.
+    at = np.empty(len(grams), dtype=np.int32)
+    for i in range(0, len(grams), LOOKUPS):
+        at[i:i + LOOKUPS] = np.searchsorted(keys, grams[i:i + LOOKUPS])
+    return first, follows, keys, at
 
 
 def _count_chunks(docs: DataFrame, target: DataFrame, range_bits: int) -> DataFrame:
@@ -61,11 +71,11 @@ def _count_chunks(docs: DataFrame, target: DataFrame, range_bits: int) -> DataFr
     def count(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), *[pa.binary()] * 3)], names=names)
-        words, follows, keys, at = _ngrams(rows["text"])
+        first, follows, keys, at = _ngrams(rows["text"])
         ids = rows["doc_id"].to_pylist()
         listed = set(wanted["doc_id"].to_pylist()) - {None}
-        mine = np.repeat([bool(own) or i in listed for i, own in zip(ids, rows["in_target"].to_pylist())], np.diff(words.first))
-        counts = [np.bincount(at, np.concatenate([x, x[follows]]), len(keys)).astype(np.int64) for x in (mine, np.ones_like(mine))]
+        mine = np.repeat([bool(own) or i in listed for i, own in zip(ids, rows["in_target"].to_pylist())], np.diff(first))
+        counts = [np.bincount(x, minlength=len(keys)) for x in (at[np.concatenate([mine, mine[follows]])], at)]
         cuts = np.append(np.searchsorted(keys, starts), len(keys))
         held = np.flatnonzero(np.diff(cuts))
         packed = [pa.array([_packed(x[cuts[i]:cuts[i + 1]]) for i in held], pa.binary()) for x in (keys, *counts)]
@@ -99,18 +109,22 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 def _score(rows: pa.Table, answers: pa.Table, n_target: int, n_background: int, n_distinct: int) -> pa.Table:
     """Losses of a chunk's documents, given the answers on its n-grams and the size of both models."""
-    words, follows, _, at = _ngrams(rows["text"])
+    first, follows, _, at = _ngrams(rows["text"])
     answers = answers.sort_by("part")
-    n, losses = np.diff(words.first), []
+    n, losses = np.diff(first), []
     # Both models weigh as much text, so that smoothing costs them the same.
     for name, weight in (("target", 1.0), ("background", n_target / max(n_background, 1))):
-        counts = np.concatenate([np.zeros(0), *(_unpacked(x) for x in answers[name])]) * weight
-        single, pair = counts[at[:len(follows)]], counts[at[len(follows):]]
+        counts = np.concatenate([np.zeros(0), *(_unpacked(x) for x in answers[name])])
+        counts *= weight
+        single = counts[at[:len(follows)]]
         chance = (single + 1) / (n_target + n_distinct)
-        before, alone = single[:-1][follows[1:]], chance[follows]
+        before, alone, pair = single[:-1][follows[1:]], chance[follows], counts[at[len(follows):]]
+        del counts, single
         chance[follows] = np.where(before > 0, PAIR_WEIGHT * pair / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone, alone)
+        del before, alone, pair
         sums = np.concatenate([[0], np.cumsum(-np.log(chance))])
-        losses.append((sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(n, 1))
+        losses.append((sums[first[1:]] - sums[first[:-1]]) / np.maximum(n, 1))
+        del chance, sums
     columns = [pa.array(x, mask=n == 0) for x in (*losses, losses[0] - losses[1])]
     return pa.table([rows["doc_id"], pa.array(n), *columns],
                     names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])

@@ -1,10 +1,12 @@
 """Corpus operators against brute-force versions on small made-up tables with odd rows."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from firecell.llm import repeated_passages
 from firecell.llm.chat_format import format_chats, learned_text, read_back, text_part
 from firecell.llm.components import components
 from firecell.llm.contamination import find_contamination
-from firecell.llm.domain_score import cross_entropy_difference
+from firecell.llm.domain_score import _ngrams, cross_entropy_difference
 from firecell.llm.labelled_urls import labelled_addresses, labelled_urls
 from firecell.llm.language_id import identify_language, train
 from firecell.llm.mixing import mix_sources, shard_rows
@@ -324,6 +326,17 @@ def test_domain_difference_prefers_the_target(spark):
     assert max(got[i] for i in range(151, 200, 2)) < min(got[i] for i in range(150, 200, 2)) and got[500] is None is got[501]
 
 
+def test_domain_ngrams_take_little_memory():
+    words = np.random.default_rng(0).integers(0, 50000, 1 << 20).astype(str)
+    texts = pa.chunked_array([[" ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)]])
+    tracemalloc.start()
+    try:
+        _ngrams(texts)
+        assert tracemalloc.get_traced_memory()[1] < 18 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_domain_losses_follow_exact_counts(spark, docs, texts):
     target = {i for i, _ in texts if i % 3 == 1}
     counts = [Counter(), Counter()]
